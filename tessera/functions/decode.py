@@ -4,6 +4,10 @@ Change payloads are parsed into ``map<string,string>``, so every scalar arrives
 times as epoch microseconds (or occasionally as ISO text), dates as days since 1970,
 decimals as base64 of a big-endian two's-complement unscaled integer.  Every decoder is
 total: undecodable input gives NULL instead of failing the batch.
+
+Decoders take the source as a SQL expression (for example ``body['order_date']``) and
+build one SQL expression per field, so a wide table costs one call into the JVM per
+column rather than one per operator.
 """
 
 from __future__ import annotations
@@ -12,20 +16,21 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_INT_TEXT = r"^-?[0-9]+$"
+_EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # YYYY-MM-DD, optionally followed by a space or T and hh:mm:ss[.fraction], optionally Z.
-_TIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?)?Z?$"
-_BASE64 = r"^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{2}==|[A-Za-z0-9+/]{3}=)?$"
-_NUMBER_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+TIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?)?Z?$"
+NUMBER_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
 
-def _epoch() -> Column:
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+def _sql(source: Column | str) -> str:
+    if isinstance(source, str):
+        return source
+    raise TypeError("decoders take the source as a SQL expression string")
 
 
 def micros_to_ntz(micros: Column) -> Column:
     """Epoch microseconds to UTC wall time, independent of the session time zone."""
-    return F.timestamp_add("MICROSECOND", micros, _epoch())
+    return F.timestamp_add("MICROSECOND", micros, F.expr(_EPOCH))
 
 
 def millis_to_ntz(millis: Column) -> Column:
@@ -37,58 +42,64 @@ def instant_to_ntz(ts: Column) -> Column:
     return micros_to_ntz(F.unix_micros(ts))
 
 
-def decode_timestamp(s: Column) -> Column:
+def timestamp_sql(s: str) -> str:
     """Integer epoch microseconds, or ISO text read as wall time; anything else NULL."""
-    text = F.regexp_replace(F.regexp_replace(s, "Z$", ""), "T", " ")
-    return (
-        F.when(s.rlike(_INT_TEXT), micros_to_ntz(s.try_cast("long")))
-        .when(s.rlike(_TIME_TEXT), text.try_cast("timestamp_ntz"))
-    )
+    return (f"coalesce(timestampadd(MICROSECOND, try_cast({s} AS BIGINT), {_EPOCH}), "
+            f"CASE WHEN {s} RLIKE '{TIME_TEXT}' THEN try_cast({s} AS TIMESTAMP_NTZ) END)")
 
 
-def decode_date(s: Column) -> Column:
+def date_sql(s: str) -> str:
     """Integer days since 1970-01-01, negative allowed; anything else NULL."""
-    days = F.when(s.rlike(_INT_TEXT), s.try_cast("int"))
-    return F.date_from_unix_date(days)
+    return f"date_from_unix_date(try_cast({s} AS INT))"
 
 
-def decode_decimal(s: Column, precision: int, scale: int) -> Column:
+def decimal_sql(s: str, precision: int, scale: int) -> str:
     """Base64 big-endian two's-complement unscaled integer, or plain number text.
 
-    Values of up to 8 bytes are decoded, which covers every declared precision up to 18.
-    Digit-only text of a length divisible by four is valid base64 and read as such.
+    The decoded bytes (up to 8, which covers every declared precision up to 18) are
+    sign-extended to 16 hex digits and read as a signed 64-bit integer.  Text that is not
+    valid base64 is read as a plain decimal number.  Digit-only text whose length is a
+    multiple of four is valid base64 and is read as such.
     """
-    raw = F.try_to_binary(s, F.lit("base64"))
-    hexed = F.hex(raw)
-    n_bytes = F.length(raw)
-    unsigned = F.conv(hexed, 16, 10).cast(T.DecimalType(38, 0))
-    negative = F.substring(hexed, 1, 1).isin("8", "9", "A", "B", "C", "D", "E", "F")
-    wrap = F.pow(F.lit(2.0), n_bytes * 8).cast(T.DecimalType(38, 0))
-    unscaled = F.when(negative, unsigned - wrap).otherwise(unsigned)
-    from_b64 = (unscaled / F.lit(10**scale).cast(T.DecimalType(38, 0))).try_cast(
-        T.DecimalType(precision, scale))
-    target = T.DecimalType(precision, scale)
-    return (
-        F.when(s.rlike(_BASE64) & (F.length(s) > 0) & (n_bytes <= 8), from_b64)
-        .when(s.rlike(_NUMBER_TEXT), s.try_cast(T.DecimalType(38, 18)).try_cast(target))
-    )
-
-
-def decode_value(s: Column, dtype: T.DataType) -> Column:
-    """Decode message text to ``dtype``; NULL where the text does not decode."""
+    target = f"DECIMAL({precision},{scale})"
+    h = f"hex(try_to_binary({s}, 'base64'))"
+    sign = f"IF(substring({h}, 1, 1) < '8', '0', 'F')"
+    unscaled = (f"CASE WHEN length({h}) BETWEEN 1 AND 16 THEN "
+                f"try_cast(conv(lpad({h}, 16, {sign}), 16, -10) AS DECIMAL(38,0)) END")
+    from_b64 = f"try_cast({unscaled} / {10 ** scale}BD AS {target})"
+    as_text = (f"CASE WHEN {s} RLIKE '{NUMBER_TEXT}' "
+               f"THEN try_cast(try_cast({s} AS DECIMAL(38,18)) AS {target}) END")
+    return f"coalesce({from_b64}, {as_text})"
+
+
+def value_sql(s: str, dtype: T.DataType) -> str:
+    """SQL decoding message text ``s`` to ``dtype``; NULL where the text does not decode."""
     if isinstance(dtype, T.StringType):
         return s
     if isinstance(dtype, T.TimestampNTZType):
-        return decode_timestamp(s)
+        return timestamp_sql(s)
     if isinstance(dtype, T.DateType):
-        return decode_date(s)
+        return date_sql(s)
     if isinstance(dtype, T.DecimalType):
-        return decode_decimal(s, dtype.precision, dtype.scale)
-    if isinstance(dtype, T.BooleanType):
-        return F.when(F.lower(s) == "true", F.lit(True)).when(F.lower(s) == "false", F.lit(False))
-    if isinstance(dtype, (T.IntegerType, T.LongType)):
-        return F.when(s.rlike(_INT_TEXT), s.try_cast(dtype))
-    return s.try_cast(dtype)
+        return decimal_sql(s, dtype.precision, dtype.scale)
+    return f"try_cast({s} AS {dtype.simpleString().upper()})"
+
+
+def decode_value(source: Column | str, dtype: T.DataType) -> Column:
+    """Column decoding the SQL expression ``source`` (message text) to ``dtype``."""
+    return F.expr(value_sql(_sql(source), dtype))
+
+
+def decode_timestamp(source: str) -> Column:
+    return F.expr(timestamp_sql(_sql(source)))
+
+
+def decode_date(source: str) -> Column:
+    return F.expr(date_sql(_sql(source)))
+
+
+def decode_decimal(source: str, precision: int, scale: int) -> Column:
+    return F.expr(decimal_sql(_sql(source), precision, scale))
 
 
 # ----------------------------------------------------------------------------- encoders
@@ -108,7 +119,7 @@ def encode_decimal(d: Column, scale: int) -> Column:
 def encode_value(c: Column, dtype: T.DataType) -> Column:
     """Column to the JSON-ready form used in change messages."""
     if isinstance(dtype, T.TimestampNTZType):
-        return F.timestamp_diff("MICROSECOND", _epoch(), c)
+        return F.timestamp_diff("MICROSECOND", F.expr(_EPOCH), c)
     if isinstance(dtype, T.DateType):
         return F.unix_date(c)
     if isinstance(dtype, T.DecimalType):

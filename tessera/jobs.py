@@ -8,15 +8,21 @@ here and can be passed by keyword.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.model import HUBS, LINKS, SNAPSHOT_TABLES, VERSIONED_SATELLITES, EVENT_SATELLITES
+from tessera.model import SNAPSHOT_TABLES
 from tessera.operators import changes as ch
-from tessera.operators.staging import ChangeInputs
+from tessera.operators.staging import STAGED_CHANGE_COLUMNS, ChangeInputs
 from tessera.operators.vault import ComputedVault
-from tessera.plans import cohort
+from tessera.plans import cohort, history, marts, quality, transforms
+from tessera.plans.vault_load import VaultStore, apply_changes, initial_load
+from tessera.session import apply_job_settings, checkpoint_root, new_work_dir
+from tessera.sources.publish import overwrite_partition, publish_full
 from tessera.sources.tables import read_change_events, read_snapshot
+from tessera.streaming.vault_stream import file_changes, start_vault_stream
 
 # Wall time at which the service snapshot extracts were taken; their rows load at it.
 SNAPSHOT_TIME = "2025-04-01 00:00:00"
@@ -28,12 +34,19 @@ def change_inputs(spark: SparkSession, folder: str, snapshot: bool = True,
                   changes: bool = True, snapshot_time: str = SNAPSHOT_TIME) -> ChangeInputs:
     """Snapshot tables and parsed change messages of a folder, ready for vault builders.
 
-    Changes are parsed without the redelivery shuffle: every vault aggregation is
-    insensitive to exact copies.
+    Changes are parsed once, without the redelivery shuffle (every vault aggregation is
+    insensitive to exact copies), and checkpointed to the shared checkpoint folder, so
+    the many vault tables of one job read parsed payloads instead of re-parsing JSON.
     """
+    apply_job_settings(spark)
     snaps = ({t.name: read_snapshot(spark, folder, t) for t in SNAPSHOT_TABLES}
              if snapshot else {})
-    parsed = ch.parse_changes(read_change_events(spark, folder), dedupe=False) if changes else None
+    parsed = None
+    if changes:
+        checkpoint_root(spark)
+        parsed = (ch.parse_changes(read_change_events(spark, folder), dedupe=False)
+                  .filter(F.col("reason").isNull()).select(*STAGED_CHANGE_COLUMNS)
+                  .checkpoint(eager=True))
     return ChangeInputs(snaps, parsed, snapshot_time)
 
 
@@ -140,3 +153,188 @@ sat_user_status_history_load = _vault_job("sat_user_status_history")
 sat_order_status_history_load = _vault_job("sat_order_status_history")
 sat_shipment_movement_load = _vault_job("sat_shipment_movement")
 sat_shipment_status_history_load = _vault_job("sat_shipment_status_history")
+
+
+# ----------------------------------------------------------------------------- snapshot
+
+
+def _snapshots(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {t.name: read_snapshot(spark, folder, t) for t in SNAPSHOT_TABLES}
+
+
+def _by_file(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
+    return {t.snapshot_file: read_snapshot(spark, folder, t) for t in SNAPSHOT_TABLES}
+
+
+_ROW_IDS = {t.snapshot_file: t.row_id for t in SNAPSHOT_TABLES}
+
+
+def snapshot_change_events(spark, folder, snapshot_time: str = SNAPSHOT_TIME) -> DataFrame:
+    """Every snapshot row as a read change message, so one loader serves both."""
+    parts = [transforms.snapshot_change_events(read_snapshot(spark, folder, t), t, snapshot_time)
+             for t in SNAPSHOT_TABLES]
+    return reduce(DataFrame.unionByName, parts)
+
+
+def snapshot_ingest(spark, folder) -> DataFrame:
+    """Typed snapshot tables of valid rows, and the quarantine of rows breaking a rule."""
+    root = new_work_dir(spark, "ingest")
+    return quality.ingest_snapshots(spark, _snapshots(spark, folder), root)
+
+
+def required_column_check(spark, folder) -> DataFrame:
+    return quality.required_column_check(_snapshots(spark, folder))
+
+
+def range_check(spark, folder) -> DataFrame:
+    return quality.range_check(_snapshots(spark, folder))
+
+
+def destination_rule_check(spark, folder) -> DataFrame:
+    return quality.destination_rule_check(read_snapshot(spark, folder, "shipments"))
+
+
+def key_uniqueness_check(spark, folder) -> DataFrame:
+    return quality.key_uniqueness_check(_by_file(spark, folder))
+
+
+def orphan_reference_check(spark, folder) -> DataFrame:
+    return quality.orphan_reference_check(_by_file(spark, folder), _ROW_IDS)
+
+
+def type_conformance_check(spark, folder) -> DataFrame:
+    return quality.type_conformance_check(_by_file(spark, folder), _ROW_IDS)
+
+
+# ----------------------------------------------------------------------------- stored vault
+
+
+def new_store(spark: SparkSession, label: str = "vault") -> VaultStore:
+    root = new_work_dir(spark, label)
+    database = f"{label}_{root.rsplit('-', 1)[-1]}"
+    return VaultStore(spark, database, root)
+
+
+def vault_initial_load(spark, folder, snapshot_time: str = SNAPSHOT_TIME) -> DataFrame:
+    """Build the whole vault from the snapshot tables; one row count per vault table."""
+    store = new_store(spark)
+    initial_load(store, _snapshots(spark, folder), snapshot_time)
+    return store.row_counts()
+
+
+def loaded_vault(spark, folder, snapshot_time: str = SNAPSHOT_TIME) -> VaultStore:
+    """A stored vault after the snapshot load and the whole change stream as one batch."""
+    store = new_store(spark)
+    initial_load(store, _snapshots(spark, folder), snapshot_time)
+    apply_changes(store, read_change_events(spark, folder), 1, snapshot_time)
+    return store
+
+
+def vault_incremental_load(spark, folder, snapshot_time: str = SNAPSHOT_TIME) -> DataFrame:
+    """Apply the change stream to the snapshot vault; one row count per vault table."""
+    return loaded_vault(spark, folder, snapshot_time).row_counts()
+
+
+def vault_stream_load(spark, folder, snapshot_time: str = SNAPSHOT_TIME,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Load the change stream continuously (until the files present are consumed) into
+    the snapshot vault; one row count per vault table."""
+    store = new_store(spark, "vault_stream")
+    initial_load(store, _snapshots(spark, folder), snapshot_time)
+    query = start_vault_stream(
+        store, file_changes(spark, folder, max_files_per_trigger=max_files_per_trigger),
+        f"{store.location}/_stream_checkpoint", snapshot_time, available_now=True)
+    query.awaitTermination()
+    return store.row_counts()
+
+
+def vault_history_check(spark, folder) -> DataFrame:
+    """History-law violations of the vault after the incremental load (none when correct)."""
+    return history.history_violations(loaded_vault(spark, folder))
+
+
+# ----------------------------------------------------------------------------- reading the vault
+
+
+def current_order_state(spark, folder) -> DataFrame:
+    return history.current_order_state(computed_vault(spark, folder))
+
+
+def order_status_as_of(spark, folder, moment: str = "2025-04-08 00:00:00") -> DataFrame:
+    return history.order_status_as_of(computed_vault(spark, folder), moment)
+
+
+def order_status_runs(spark, folder) -> DataFrame:
+    return history.order_status_runs(computed_vault(spark, folder))
+
+
+def source_vault_reconciliation(spark, folder) -> DataFrame:
+    return history.source_vault_reconciliation(service_orders(spark, folder),
+                                               computed_vault(spark, folder))
+
+
+# ----------------------------------------------------------------------------- marts
+
+
+def purchase_analytics_refresh(spark, folder) -> DataFrame:
+    """Rebuild the purchase mart from the vault, check its key and publish it."""
+    mart = marts.purchase_analytics(computed_vault(spark, folder))
+    return publish_full(spark, mart, "purchase_analytics", new_work_dir(spark, "marts"),
+                        key=["purchase_date", "product_sku"])
+
+
+def warehouse_delivery_refresh(spark, folder) -> DataFrame:
+    """Rebuild the warehouse delivery mart from the vault, check its key and publish it."""
+    mart = marts.warehouse_delivery(computed_vault(spark, folder))
+    return publish_full(spark, mart, "warehouse_delivery", new_work_dir(spark, "marts"),
+                        key=["shipment_date", "warehouse_code", "warehouse_name"])
+
+
+def warehouse_delivery_unweighted(spark, folder) -> DataFrame:
+    return marts.warehouse_delivery(computed_vault(spark, folder), weighted=False)
+
+
+def warehouse_delivery_day_refresh(spark, folder, day: str = "2025-04-10") -> DataFrame:
+    """Replace one business day of the stored warehouse mart and return that day's rows.
+
+    The mart is stored partitioned by ``shipment_date``; only day ``day``'s partition is
+    overwritten (emptied when the day has no rows), so reruns add no duplicates.
+    """
+    vault = computed_vault(spark, folder)
+    mart = marts.warehouse_delivery(vault)
+    root = new_work_dir(spark, "marts")
+    table = f"warehouse_delivery_{root.rsplit('-', 1)[-1]}"
+    publish_full(spark, mart, table, root, partition_by=["shipment_date"])
+    day_rows = mart.filter(F.col("shipment_date") == F.lit(day).cast("date"))
+    overwrite_partition(spark, day_rows, table, "shipment_date", day)
+    stored = spark.table(table).filter(F.col("shipment_date") == F.lit(day).cast("date"))
+    return stored.select(*marts.WAREHOUSE_COLUMNS)
+
+
+# ----------------------------------------------------------------------------- transforms
+
+
+def order_number_assign(spark, folder) -> DataFrame:
+    return transforms.order_number_assign(service_orders(spark, folder))
+
+
+def order_total_check(spark, folder) -> DataFrame:
+    return transforms.order_total_check(service_orders(spark, folder))
+
+
+def surrogate_id_assign(spark, folder) -> DataFrame:
+    parsed = ch.parse_changes(read_change_events(spark, folder), dedupe=False)
+    accepted = parsed.filter(F.col("reason").isNull() & (F.col("table_name") == "orders"))
+    return transforms.surrogate_id_assign(service_orders(spark, folder), accepted)
+
+
+def mart_id_clashes(spark, folder) -> DataFrame:
+    products = read_snapshot(spark, folder, "products")
+    items = read_snapshot(spark, folder, "order_items")
+    keys = {
+        "product": [products.select("product_sku"), items.select("product_sku")],
+        "brand": [products.select("brand"), items.select("product_brand_snapshot")],
+        "warehouse": [read_snapshot(spark, folder, "warehouses").select("warehouse_code"),
+                      read_snapshot(spark, folder, "shipments").select("origin_warehouse_code")],
+    }
+    return transforms.mart_id_clashes(spark, keys)

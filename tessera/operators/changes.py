@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.functions.decode import decode_value, instant_to_ntz, millis_to_ntz
+from tessera.functions.decode import decode_value, instant_to_ntz, millis_to_ntz, value_sql
 from tessera.functions.keys import non_empty
 from tessera.model import SOURCE_DB_TO_SYSTEM, TABLES, SourceTable
 
@@ -137,21 +137,16 @@ def decoded_columns(table: SourceTable, columns: list[str] | None = None) -> lis
         if name == table.business_key:
             out.append(F.col("business_key").alias(name))
         else:
-            out.append(decode_value(F.col("body")[name], table.dtype(name)).alias(name))
+            out.append(decode_value(f"body['{name}']", table.dtype(name)).alias(name))
     return out
 
 
 def bad_field_count(table: SourceTable) -> Column:
     """Fields present with a non-null value that decoded to NULL."""
-    flags = []
-    for f in table.schema.fields:
-        raw = F.col("body")[f.name]
-        flags.append(F.when(raw.isNotNull() & decode_value(raw, f.dataType).isNull(), 1)
-                     .otherwise(0))
-    total = flags[0]
-    for x in flags[1:]:
-        total = total + x
-    return total.cast("int")
+    flags = [f"CASE WHEN body['{f.name}'] IS NOT NULL AND "
+             f"({value_sql(f"body['{f.name}']", f.dataType)}) IS NULL THEN 1 ELSE 0 END"
+             for f in table.schema.fields]
+    return F.expr(f"CAST({' + '.join(flags)} AS INT)")
 
 
 def order_changes_typed(events: DataFrame) -> DataFrame:
@@ -181,7 +176,7 @@ def product_changes_with_defaults(events: DataFrame) -> DataFrame:
     body = F.col("body")
 
     def with_default(name: str, default) -> Column:
-        value = decode_value(body[name], t.dtype(name))
+        value = decode_value(f"body['{name}']", t.dtype(name))
         return F.when(F.map_contains_key(body, name), value).otherwise(F.lit(default)).alias(name)
 
     return parsed.select(

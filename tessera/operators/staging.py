@@ -17,12 +17,23 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tessera.model import TABLES
 from tessera.operators.changes import INSERT, decoded_columns
 
+# Columns of parsed changes that typed rows are built from.
+STAGED_CHANGE_COLUMNS = ["topic", "partition", "offset", "table_name", "op", "action",
+                         "business_key", "load_date", "source_lsn", "body", "reason"]
+
+_META_FIELDS = [
+    T.StructField("_rank", T.IntegerType()), T.StructField("_load_date", T.TimestampNTZType()),
+    T.StructField("_lsn", T.LongType()), T.StructField("_offset", T.LongType()),
+    T.StructField("_partition", T.IntegerType()), T.StructField("_topic", T.StringType()),
+    T.StructField("_op", T.StringType()), T.StructField("_action", T.StringType()),
+]
 META_COLUMNS = ["_rank", "_load_date", "_lsn", "_offset", "_partition", "_topic", "_op",
                 "_action"]
 
@@ -41,8 +52,8 @@ class ChangeInputs:
     changes: DataFrame | None = None
     snapshot_time: str = "1970-01-01 00:00:00"
 
-    def rows(self, table: str, columns: list[str] | None = None) -> DataFrame | None:
-        """Typed rows of ``table`` with metadata, or None when nothing feeds it."""
+    def rows(self, table: str, columns: list[str] | None = None) -> DataFrame:
+        """Typed rows of ``table`` with metadata (empty when nothing feeds it)."""
         t = TABLES[table]
         cols = columns or t.columns
         parts = []
@@ -73,7 +84,8 @@ class ChangeInputs:
                 F.col("action").alias("_action"),
             ))
         if not parts:
-            return None
+            empty = T.StructType([t.schema[c] for c in cols] + _META_FIELDS)
+            return SparkSession.active().createDataFrame([], empty)
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)

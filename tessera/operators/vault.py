@@ -64,8 +64,6 @@ def hub_rows(inputs: ChangeInputs, hub: Hub,
     parts = []
     for table, column in hub.sources:
         rows = inputs.rows(table, [column])
-        if rows is None:
-            continue
         parts.append(rows.filter(F.col("_action") != NONE)
                      .select(F.col(column).alias(hub.business_key), F.col("_load_date")))
     keys = (_union(parts)
@@ -144,8 +142,13 @@ def _merge_snapshot_lines(rows: DataFrame) -> DataFrame:
 
 def version_candidates(inputs: ChangeInputs, sat: VersionedSatellite,
                        record_source: str = DEFAULT_RECORD_SOURCE) -> DataFrame:
-    """Candidate versions: one per snapshot row or insert/update change with at least one
-    non-null attribute, keyed by parent and load time, with the ordering metadata kept."""
+    """Candidate versions: one per snapshot row or insert/update change, keyed by parent
+    and load time, with the ordering metadata kept.
+
+    ``_has_attrs`` marks candidates with at least one non-null attribute; it leads the
+    winner ordering, so an all-null change never displaces a real version and a load time
+    with only all-null candidates is dropped when versions are closed.
+    """
     key_name, key_expr, key_cols = parent_key(sat)
     extra = ["order_item_id"] if sat.source == "order_items" else []
     cols = list(dict.fromkeys(key_cols + list(sat.attributes) + extra))
@@ -153,19 +156,22 @@ def version_candidates(inputs: ChangeInputs, sat: VersionedSatellite,
     rows = rows.filter(F.col("_action") != NONE)
     if sat.source == "order_items":
         rows = _merge_snapshot_lines(rows)
-    any_attr = reduce(lambda a, b: a | b, [F.col(c).isNotNull() for c in sat.attributes])
-    return rows.filter(any_attr).select(
+    flags = [F.col(c).isNotNull() for c in sat.attributes]
+    has_attrs = F.greatest(*flags) if len(flags) > 1 else flags[0]
+    return rows.select(
         key_expr.alias(key_name),
         F.col("_load_date").alias("load_date"),
         F.lit(record_source).alias("record_source"),
         *sat.attributes,
+        has_attrs.alias("_has_attrs"),
         *VERSION_ORDER,
     ).filter(F.col(key_name).isNotNull())
 
 
 def close_versions(log: DataFrame, sat: VersionedSatellite) -> DataFrame:
     """Resolve a version log into the satellite: one version per parent and load time
-    (highest rank, then log position, then offset), each closed by the next load time.
+    (a candidate with attributes first, then highest rank, log position and offset), each
+    closed by the next load time.
 
     The log is hash-partitioned once by the parent key; picking the winner of each load
     time (an aggregation on parent and load time) and the ``lead`` that derives the end
@@ -174,8 +180,9 @@ def close_versions(log: DataFrame, sat: VersionedSatellite) -> DataFrame:
     key_name, _, _ = parent_key(sat)
     winners = (log.repartition(key_name)
                .groupBy(key_name, "load_date")
-               .agg(F.max_by(F.struct("record_source", *sat.attributes),
-                             F.struct(*VERSION_ORDER)).alias("_v")))
+               .agg(F.max_by(F.struct("_has_attrs", "record_source", *sat.attributes),
+                             F.struct("_has_attrs", *VERSION_ORDER)).alias("_v"))
+               .filter(F.col("_v._has_attrs")))
     w_end = Window.partitionBy(key_name).orderBy("load_date")
     return winners.select(
         key_name, "load_date",

@@ -15,6 +15,14 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+# Settings the vault jobs apply to whatever session runs them.  Constraint propagation
+# re-derives every filter through every alias of a projection; over the wide decoded
+# projections of change payloads that costs seconds to minutes of planning (and can
+# exhaust driver memory) while adding no filter the jobs need.
+JOB_CONF = {
+    "spark.sql.constraintPropagation.enabled": "false",
 }
 
 
@@ -24,7 +32,7 @@ def build_session(app: str = "tessera", master: str | None = None,
     builder = SparkSession.builder.appName(app)
     if master:
         builder = builder.master(master)
-    settings = dict(DEFAULT_CONF)
+    settings = dict(DEFAULT_CONF, **JOB_CONF)
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf)
@@ -55,3 +63,9 @@ def new_work_dir(spark: SparkSession, label: str) -> str:
     """A fresh, uniquely named folder under the checkpoint root for one run's tables."""
     root = checkpoint_root(spark)
     return f"{root.rstrip('/')}/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def apply_job_settings(spark: SparkSession) -> None:
+    """Apply :data:`JOB_CONF` to a running session."""
+    for k, v in JOB_CONF.items():
+        spark.conf.set(k, v)
