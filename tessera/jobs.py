@@ -8,6 +8,7 @@ here and can be passed by keyword.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,7 +20,7 @@ from tessera.operators.staging import STAGED_CHANGE_COLUMNS, ChangeInputs
 from tessera.operators.vault import ComputedVault
 from tessera.plans import cohort, history, marts, quality, transforms
 from tessera.plans.vault_load import VaultStore, apply_changes, initial_load
-from tessera.session import apply_job_settings, checkpoint_root, new_work_dir
+from tessera.session import apply_job_settings, new_work_dir
 from tessera.sources.publish import overwrite_partition, publish_full
 from tessera.sources.tables import read_change_events, read_snapshot
 from tessera.streaming.vault_stream import file_changes, start_vault_stream
@@ -30,23 +31,50 @@ SNAPSHOT_TIME = "2025-04-01 00:00:00"
 COHORT_START, COHORT_END = "2024-01-01", "2025-01-01"
 
 
-def change_inputs(spark: SparkSession, folder: str, snapshot: bool = True,
-                  changes: bool = True, snapshot_time: str = SNAPSHOT_TIME) -> ChangeInputs:
-    """Snapshot tables and parsed change messages of a folder, ready for vault builders.
+class _LazySnapshots(Mapping):
+    """Snapshot tables of a folder, each read only when a job first asks for it."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark, self._folder, self._read = spark, folder, {}
+
+    def __getitem__(self, name: str) -> DataFrame:
+        if name not in self._read:
+            if name not in _SNAPSHOT_NAMES:
+                raise KeyError(name)
+            self._read[name] = read_snapshot(self._spark, self._folder, name)
+        return self._read[name]
+
+    def __iter__(self):
+        return iter(_SNAPSHOT_NAMES)
+
+    def __len__(self) -> int:
+        return len(_SNAPSHOT_NAMES)
+
 
-    Changes are parsed once, without the redelivery shuffle (every vault aggregation is
-    insensitive to exact copies), and checkpointed to the shared checkpoint folder, so
-    the many vault tables of one job read parsed payloads instead of re-parsing JSON.
+_SNAPSHOT_NAMES = [t.name for t in SNAPSHOT_TABLES]
+
+
+def stage_parsed_changes(spark: SparkSession, events: DataFrame) -> DataFrame:
+    """Parse change messages once and write the accepted ones to a table in the shared
+    checkpoint folder, partitioned by source table; return that table.
+
+    Every vault table of a job then reads parsed payloads of just its source tables
+    (partition pruning) instead of re-parsing JSON.  Redeliveries are not removed here:
+    every vault aggregation is insensitive to exact copies.
     """
+    path = new_work_dir(spark, "parsed-changes")
+    (ch.parse_changes(events, dedupe=False).filter(F.col("reason").isNull())
+     .select(*STAGED_CHANGE_COLUMNS)
+     .write.partitionBy("table_name").parquet(path))
+    return spark.read.parquet(path)
+
+
+def change_inputs(spark: SparkSession, folder: str, snapshot: bool = True,
+                  changes: bool = True, snapshot_time: str = SNAPSHOT_TIME) -> ChangeInputs:
+    """Snapshot tables and staged change messages of a folder, ready for vault builders."""
     apply_job_settings(spark)
-    snaps = ({t.name: read_snapshot(spark, folder, t) for t in SNAPSHOT_TABLES}
-             if snapshot else {})
-    parsed = None
-    if changes:
-        checkpoint_root(spark)
-        parsed = (ch.parse_changes(read_change_events(spark, folder), dedupe=False)
-                  .filter(F.col("reason").isNull()).select(*STAGED_CHANGE_COLUMNS)
-                  .checkpoint(eager=True))
+    snaps = _LazySnapshots(spark, folder) if snapshot else {}
+    parsed = stage_parsed_changes(spark, read_change_events(spark, folder)) if changes else None
     return ChangeInputs(snaps, parsed, snapshot_time)
 
 

@@ -38,6 +38,17 @@ def _literal_map(d: dict[str, str]) -> Column:
     return F.create_map(*[F.lit(x) for kv in sorted(d.items()) for x in kv])
 
 
+def _evaluated_once(c: Column) -> Column:
+    """``c``, marked non-deterministic although its value never changes.
+
+    Catalyst does not push a filter through a projection that holds a non-deterministic
+    expression.  Every consumer filters on ``reason`` (and often ``table_name``); without
+    this mark those filters are pushed below the classification and re-run each JSON
+    parse they depend on inside the predicate, several times per message.
+    """
+    return F.when(F.spark_partition_id() >= 0, c)
+
+
 def captured(events: DataFrame) -> DataFrame:
     """Messages of the captured service tables only, each redelivery kept once.
 
@@ -105,7 +116,7 @@ def parse_changes(events: DataFrame, dedupe: bool = True) -> DataFrame:
               UNKNOWN_TABLE)
         .when(F.col("business_key").isNull(), MISSING_KEY)
     )
-    return df.withColumn("reason", reason).drop("_m", "_src")
+    return df.select("*", _evaluated_once(reason).alias("reason")).drop("_m", "_src")
 
 
 NORMALISED_COLUMNS = [

@@ -15,6 +15,7 @@ Every vault load reads one shape: the table's declared columns plus ordering met
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,7 +49,7 @@ class ChangeInputs:
     which the snapshot was taken; its rows load at that time.
     """
 
-    snapshots: dict[str, DataFrame] = field(default_factory=dict)
+    snapshots: Mapping[str, DataFrame] = field(default_factory=dict)
     changes: DataFrame | None = None
     snapshot_time: str = "1970-01-01 00:00:00"
 
@@ -57,7 +58,7 @@ class ChangeInputs:
         t = TABLES[table]
         cols = columns or t.columns
         parts = []
-        snap = self.snapshots.get(table)
+        snap = self.snapshots[table] if table in self.snapshots else None
         if snap is not None:
             parts.append(snap.select(
                 *cols,
