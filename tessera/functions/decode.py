@@ -57,7 +57,9 @@ def decimal_sql(s: str, precision: int, scale: int) -> str:
     """Base64 big-endian two's-complement unscaled integer, or plain number text.
 
     The decoded bytes (up to 8, which covers every declared precision up to 18) are
-    sign-extended to 16 hex digits and read as a signed 64-bit integer.  Text that is not
+    sign-extended to 16 hex digits and read as a signed 64-bit integer, typed
+    ``DECIMAL(19,0)`` so that dividing by ``10^scale`` keeps every digit (a wider operand
+    would make Spark cut the quotient to 6 decimals).  Text that is not
     valid base64 is read as a plain decimal number.  Digit-only text whose length is a
     multiple of four is valid base64 and is read as such.
     """
@@ -65,7 +67,7 @@ def decimal_sql(s: str, precision: int, scale: int) -> str:
     h = f"hex(try_to_binary({s}, 'base64'))"
     sign = f"IF(substring({h}, 1, 1) < '8', '0', 'F')"
     unscaled = (f"CASE WHEN length({h}) BETWEEN 1 AND 16 THEN "
-                f"try_cast(conv(lpad({h}, 16, {sign}), 16, -10) AS DECIMAL(38,0)) END")
+                f"try_cast(conv(lpad({h}, 16, {sign}), 16, -10) AS DECIMAL(19,0)) END")
     from_b64 = f"try_cast({unscaled} / {10 ** scale}BD AS {target})"
     as_text = (f"CASE WHEN {s} RLIKE '{NUMBER_TEXT}' "
                f"THEN try_cast(try_cast({s} AS DECIMAL(38,18)) AS {target}) END")
