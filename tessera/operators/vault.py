@@ -230,8 +230,16 @@ class ComputedVault:
         self.spark = spark
         self.inputs = inputs
         self.record_source = record_source
+        self._tables: dict[str, DataFrame] = {}
 
     def table(self, name: str) -> DataFrame:
+        """The table's DataFrame; one plan per table, so a report that reads a table in
+        several branches lets Spark reuse its shuffles instead of recomputing them."""
+        if name not in self._tables:
+            self._tables[name] = self._build(name)
+        return self._tables[name]
+
+    def _build(self, name: str) -> DataFrame:
         if name == "source_system_hub":
             return source_system_hub(self.spark, self.inputs.snapshot_time)
         if name in HUBS:
