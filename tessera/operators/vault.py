@@ -168,17 +168,19 @@ def version_candidates(inputs: ChangeInputs, sat: VersionedSatellite,
     ).filter(F.col(key_name).isNotNull())
 
 
-def close_versions(log: DataFrame, sat: VersionedSatellite) -> DataFrame:
+def close_versions(log: DataFrame, sat: VersionedSatellite, clustered: bool = False) -> DataFrame:
     """Resolve a version log into the satellite: one version per parent and load time
     (a candidate with attributes first, then highest rank, log position and offset), each
     closed by the next load time.
 
     The log is hash-partitioned once by the parent key; picking the winner of each load
     time (an aggregation on parent and load time) and the ``lead`` that derives the end
-    date both reuse that partitioning, so the whole resolution costs one shuffle.
+    date both reuse that partitioning, so the whole resolution costs one shuffle.  A log
+    already ``clustered`` by the parent key (a table bucketed on it) needs none.
     """
     key_name, _, _ = parent_key(sat)
-    winners = (log.repartition(key_name)
+    by_key = log if clustered else log.repartition(key_name)
+    winners = (by_key
                .groupBy(key_name, "load_date")
                .agg(F.max_by(F.struct("_has_attrs", "record_source", *sat.attributes),
                              F.struct("_has_attrs", *VERSION_ORDER)).alias("_v"))
