@@ -13,7 +13,7 @@ import pytest
 
 from tessera import jobs
 
-SQL_FILES = sorted((Path(jobs.__file__).parent / "plans").glob("*.sql"))
+SQL_FILES = sorted(Path(jobs.__file__).parent.glob("**/*.sql"))
 
 
 def _norm(v):
