@@ -8,6 +8,7 @@ table into valid rows and a quarantine carrying every rule a row breaks.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -99,17 +100,16 @@ def quarantine(snapshots: dict[str, DataFrame]) -> DataFrame:
     return _per_table(snapshots, ingest_rules)
 
 
-def ingest_snapshots(spark: SparkSession, snapshots: dict[str, DataFrame], root: str) -> DataFrame:
+def ingest_snapshots(spark: SparkSession, snapshots: dict[str, DataFrame], root: str,
+                     parallelism: int = 8) -> DataFrame:
     """Write each table's valid rows to ``<root>/typed/<table>`` and the violations of all
     tables to ``<root>/quarantine``; return the quarantine.  Bad rows never fail the job.
 
-    Each table is read once: the flagged rows are written partitioned by validity and the
-    two outputs are read back from that one write.
+    Each table is read once: its rows are flagged and written partitioned by validity,
+    and both outputs are read back from that one write.  Tables are independent and are
+    ingested as concurrent Spark jobs.
     """
-    bad_parts = []
-    for t in SNAPSHOT_TABLES:
-        if t.name not in snapshots:
-            continue
+    def ingest(t: SourceTable) -> DataFrame:
         flagged = snapshots[t.name].withColumn(
             "_rules", F.array_compact(F.array(*ingest_rules(t))))
         stage = f"{root}/staged/{t.snapshot_file}"
@@ -118,9 +118,13 @@ def ingest_snapshots(spark: SparkSession, snapshots: dict[str, DataFrame], root:
         staged = spark.read.parquet(stage)
         (staged.filter(F.col("_valid") == 1).drop("_rules", "_valid")
          .write.mode("overwrite").parquet(f"{root}/typed/{t.snapshot_file}"))
-        bad_parts.append(staged.filter(F.col("_valid") == 0).select(
+        return staged.filter(F.col("_valid") == 0).select(
             F.lit(t.snapshot_file).alias("table_name"),
-            F.col(t.row_id).cast("long").alias("row_id"), F.explode("_rules").alias("rule")))
+            F.col(t.row_id).cast("long").alias("row_id"), F.explode("_rules").alias("rule"))
+
+    tables = [t for t in SNAPSHOT_TABLES if t.name in snapshots]
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        bad_parts = list(pool.map(ingest, tables))
     reduce(DataFrame.unionByName, bad_parts).write.mode("overwrite").parquet(f"{root}/quarantine")
     return spark.read.parquet(f"{root}/quarantine")
 
