@@ -60,30 +60,21 @@ class ChangeInputs:
         parts = []
         snap = self.snapshots[table] if table in self.snapshots else None
         if snap is not None:
-            parts.append(snap.select(
-                *cols,
-                F.lit(0).alias("_rank"),
-                F.lit(self.snapshot_time).cast("timestamp_ntz").alias("_load_date"),
-                F.lit(None).cast("long").alias("_lsn"),
-                F.lit(None).cast("long").alias("_offset"),
-                F.lit(None).cast("int").alias("_partition"),
-                F.lit(t.topic).alias("_topic"),
-                F.lit("r").alias("_op"),
-                F.lit(INSERT).alias("_action"),
-            ))
+            parts.append(snap.selectExpr(
+                *[f"`{c}`" for c in cols],
+                "0 AS _rank",
+                f"TIMESTAMP_NTZ'{self.snapshot_time}' AS _load_date",
+                "CAST(NULL AS BIGINT) AS _lsn", "CAST(NULL AS BIGINT) AS _offset",
+                "CAST(NULL AS INT) AS _partition", f"'{t.topic}' AS _topic", "'r' AS _op",
+                f"'{INSERT}' AS _action"))
         if self.changes is not None:
-            ch = self.changes.filter(F.col("reason").isNull() & (F.col("table_name") == table))
+            ch = self.changes.filter(f"reason IS NULL AND table_name = '{table}'")
             parts.append(ch.select(
                 *decoded_columns(t, cols),
-                F.lit(1).alias("_rank"),
-                F.col("load_date").alias("_load_date"),
-                F.col("source_lsn").alias("_lsn"),
-                F.col("offset").alias("_offset"),
-                F.col("partition").alias("_partition"),
-                F.col("topic").alias("_topic"),
-                F.col("op").alias("_op"),
-                F.col("action").alias("_action"),
-            ))
+                F.expr("1 AS _rank"), F.expr("load_date AS _load_date"),
+                F.expr("source_lsn AS _lsn"), F.expr("offset AS _offset"),
+                F.expr("partition AS _partition"), F.expr("topic AS _topic"),
+                F.expr("op AS _op"), F.expr("action AS _action")))
         if not parts:
             empty = T.StructType([t.schema[c] for c in cols] + _META_FIELDS)
             return SparkSession.active().createDataFrame([], empty)

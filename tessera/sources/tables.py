@@ -37,11 +37,13 @@ def conform(df: DataFrame, table: SourceTable) -> DataFrame:
 
 
 def read_snapshot(spark: SparkSession, folder: str, table: str | SourceTable) -> DataFrame:
-    """Read one service table's snapshot extract (``<folder>/<file>.parquet``)."""
+    """Read one service table's snapshot extract (``<folder>/<file>.parquet``) with its
+    declared schema: no schema inference from file footers, and a column the extract
+    lacks reads as NULL."""
     t = TABLES[table] if isinstance(table, str) else table
     if t.snapshot_file is None:
         raise ValueError(f"{t.name} has no snapshot extract")
-    return conform(spark.read.parquet(os.path.join(folder, f"{t.snapshot_file}.parquet")), t)
+    return spark.read.schema(t.schema).parquet(os.path.join(folder, f"{t.snapshot_file}.parquet"))
 
 
 def read_change_events(spark: SparkSession, folder: str) -> DataFrame:
