@@ -211,13 +211,6 @@ TABLES: dict[str, SourceTable] = {
 SNAPSHOT_TABLES = [t for t in TABLES.values() if t.snapshot_file]
 
 
-def table_by_snapshot_file(stem: str) -> SourceTable:
-    for t in SNAPSHOT_TABLES:
-        if t.snapshot_file == stem:
-            return t
-    raise KeyError(stem)
-
-
 # ---------------------------------------------------------------------------------------
 # Vault
 # ---------------------------------------------------------------------------------------
@@ -413,7 +406,3 @@ VAULT_TABLES: list[str] = (
 
 def parent_key_column(parent: str) -> str:
     return f"{parent}_key"
-
-
-def hub_of_link_end(link: Link, side: str) -> Hub:
-    return HUBS[(link.left if side == "left" else link.right)[0]]

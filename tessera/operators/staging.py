@@ -35,8 +35,6 @@ _META_FIELDS = [
     T.StructField("_partition", T.IntegerType()), T.StructField("_topic", T.StringType()),
     T.StructField("_op", T.StringType()), T.StructField("_action", T.StringType()),
 ]
-META_COLUMNS = ["_rank", "_load_date", "_lsn", "_offset", "_partition", "_topic", "_op",
-                "_action"]
 
 
 @dataclass

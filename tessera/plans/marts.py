@@ -14,10 +14,6 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import mart_id
 from tessera.operators.vault import current
 
-PURCHASE_COLUMNS = [
-    "purchase_date", "product_sku", "product_id", "product_name", "category", "supplier_id",
-    "supplier_name", "purchase_qty", "total_purchase_amount", "avg_unit_price",
-]
 WAREHOUSE_COLUMNS = [
     "shipment_date", "warehouse_code", "warehouse_id", "warehouse_name", "order_count",
     "total_shipment_qty", "avg_processing_time_min", "delayed_orders_count",

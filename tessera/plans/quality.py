@@ -16,9 +16,6 @@ from pyspark.sql import functions as F
 
 from tessera.model import SNAPSHOT_TABLES, SourceTable
 
-VIOLATION_COLUMNS = ["table_name", "row_id", "rule"]
-
-
 def _range_checks() -> dict[str, dict[str, Column]]:
     """Service range checks per table: column -> predicate that must hold (NULL passes)."""
     return {

@@ -50,8 +50,3 @@ def read_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Read the captured change messages as a batch (topic, partition, offset, timestamp, value)."""
     df = spark.read.parquet(os.path.join(folder, "change_events.parquet"))
     return df.select([F.col(f.name).cast(f.dataType) for f in CHANGE_EVENT_SCHEMA.fields])
-
-
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read any parquet table of a folder by name, as stored."""
-    return spark.read.parquet(os.path.join(folder, f"{name}.parquet"))
