@@ -69,3 +69,18 @@ def test_ingest_splits_every_row(spark, data_dir):
         valid = spark.read.parquet(f"{root}/typed/{t.snapshot_file}")
         bad = quarantined.filter(F.col("table_name") == t.snapshot_file).select("row_id").distinct().count()
         assert valid.count() + bad == snaps[t.name].count(), t.name
+
+
+def test_required_columns_against_brute_force(spark, data_dir):
+    import pandas as pd
+    folder = os.path.join(data_dir, "odd")
+    snaps = {t.name: jobs.read_snapshot(spark, folder, t) for t in SNAPSHOT_TABLES}
+    got = sorted(tuple(r) for r in quality.required_column_check(snaps).collect())
+    expected = []
+    for t in SNAPSHOT_TABLES:
+        frame = pd.read_parquet(os.path.join(folder, f"{t.snapshot_file}.parquet"))
+        for col in t.required:
+            for rid in frame.loc[frame[col].isna(), t.row_id]:
+                expected.append((t.snapshot_file, int(rid), f"required:{col}"))
+    assert got == sorted(expected)
+    assert "effective_to" not in TABLES["users"].required and "phone" not in TABLES["users"].required
