@@ -1,3 +1,4 @@
+import hashlib
 from decimal import Decimal
 from datetime import date, datetime
 
@@ -15,9 +16,9 @@ def test_source_system_keys(spark):
 
 
 def test_hash_key_skips_nulls(spark):
-    df = spark.createDataFrame([("TEST-DEBEZIUM-001", None, "user_service")], "a string, b string, c string")
+    df = spark.createDataFrame([("K-0001", None, "user_service")], "a string, b string, c string")
     row = df.select(hash_key("a", "c").alias("k1"), hash_key("a", "b", "c").alias("k2")).first()
-    assert row.k1 == row.k2 == "df8630fa412a5b492851907b1ab1aae0"
+    assert row.k1 == row.k2 == hashlib.md5(b"K-0001|user_service").hexdigest()
     sku = spark.createDataFrame([("SKU-1",)], "s string").select(hash_key("s", F.lit("order_service"))).first()[0]
     assert sku == "889959f78c47ce9cb3c6dc3aa0d2f7e1"
 
