@@ -73,8 +73,8 @@ def purchase_analytics(vault) -> DataFrame:
     )
 
 
-def _minutes(start: Column, end: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", start, end).cast("double") / F.lit(60_000_000.0)
+def _micros(start: Column, end: Column) -> Column:
+    return F.timestamp_diff("MICROSECOND", start, end)
 
 
 def warehouse_delivery(vault, weighted: bool = True) -> DataFrame:
@@ -122,16 +122,19 @@ def warehouse_delivery(vault, weighted: bool = True) -> DataFrame:
                 .groupBy("hub_shipment_key")
                 .agg(F.sum("join_rows").alias("join_rows"), F.sum("units").alias("units")))
 
-    minutes = _minutes(F.col("created_date"), F.col("dispatched_date"))
+    # Exact sums (microseconds times row weights, as decimals) and one division at the end
+    # keep the mean independent of summation order and free of overflow.
+    micros = _micros(F.col("created_date"), F.col("dispatched_date")).cast("decimal(38,0)")
     weight = F.coalesce("join_rows", F.lit(1)) if weighted else F.lit(1)
-    timed = F.when(minutes.isNotNull(), weight)
+    timed = F.when(micros.isNotNull(), weight).cast("decimal(38,0)")
     # A shipment occurs once per warehouse key in ``rows``, and a code maps to one key, so
     # a plain count of late rows counts distinct shipments within a group.
     late = F.col("actual_delivery_date") > F.col("estimated_delivery_date")
     base = (rows.join(per_ship, "hub_shipment_key", "left")
             .groupBy(*group).agg(
                 F.coalesce(F.sum("units"), F.lit(0)).cast("long").alias("total_shipment_qty"),
-                (F.sum(minutes * timed) / F.sum(timed)).alias("avg_processing_time_min"),
+                (F.sum(micros * timed).cast("double") / F.sum(timed).cast("double")
+                 / F.lit(60_000_000.0)).alias("avg_processing_time_min"),
                 F.count(F.when(late, F.col("hub_shipment_key"))).alias("delayed_orders_count"),
             ))
     with_orders = rows.select("hub_shipment_key", *group).join(ship_orders, "hub_shipment_key")
