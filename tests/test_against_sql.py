@@ -19,15 +19,31 @@ SQL_FILES = sorted(Path(jobs.__file__).parent.glob("**/*.sql"))
 def _norm(v):
     if isinstance(v, datetime) and v.tzinfo is not None:
         return v.astimezone(timezone.utc).replace(tzinfo=None)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 9)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     if isinstance(v, Decimal):
         return v.normalize()
     return v
 
 
 def _rows(rows):
-    return sorted((tuple(_norm(v) for v in r) for r in rows), key=repr)
+    """Rows normalised and sorted on their exact (non-float) values."""
+    normed = [tuple(_norm(v) for v in r) for r in rows]
+    return sorted(normed, key=lambda r: repr(tuple(None if isinstance(v, float) else v for v in r)))
+
+
+def _same(a, b):
+    """Equal rows, doubles compared to a relative tolerance (summation order differs)."""
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        for u, v in zip(x, y):
+            if isinstance(u, float) and isinstance(v, float):
+                if not math.isclose(u, v, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif u != v:
+                return False
+    return True
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -51,4 +67,6 @@ def test_job_matches_reference_sql(spark, duck, folder, sql_file):
     expected = _rows(cur.fetchall())
     df = getattr(jobs, sql_file.stem)(spark, folder)
     assert df.columns == expected_cols
-    assert _rows(df.collect()) == expected
+    got = _rows(df.collect())
+    assert len(got) == len(expected)
+    assert _same(got, expected), next((g, e) for g, e in zip(got, expected) if not _same([g], [e]))
