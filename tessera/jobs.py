@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tessera.model import SNAPSHOT_TABLES
 from tessera.operators import changes as ch
 from tessera.operators.staging import STAGED_CHANGE_COLUMNS, ChangeInputs
-from tessera.operators.vault import ComputedVault
+from tessera.operators.vault import DEFAULT_RECORD_SOURCE, ComputedVault
 from tessera.plans import cohort, history, marts, quality, transforms
 from tessera.plans.vault_load import VaultStore, apply_changes, initial_load
 from tessera.session import apply_job_settings, new_work_dir
@@ -78,8 +78,9 @@ def change_inputs(spark: SparkSession, folder: str, snapshot: bool = True,
     return ChangeInputs(snaps, parsed, snapshot_time)
 
 
-def computed_vault(spark: SparkSession, folder: str, **kw) -> ComputedVault:
-    return ComputedVault(spark, change_inputs(spark, folder, **kw))
+def computed_vault(spark: SparkSession, folder: str,
+                   record_source: str = DEFAULT_RECORD_SOURCE, **kw) -> ComputedVault:
+    return ComputedVault(spark, change_inputs(spark, folder, **kw), record_source)
 
 
 def service_orders(spark: SparkSession, folder: str) -> DataFrame:
@@ -139,14 +140,16 @@ def product_changes_with_defaults(spark, folder) -> DataFrame:
 # ----------------------------------------------------------------------------- vault tables
 
 
-def vault_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+def vault_table(spark: SparkSession, folder: str, name: str,
+                record_source: str = DEFAULT_RECORD_SOURCE) -> DataFrame:
     """One vault table as its own query over the snapshot and the changes together."""
-    return computed_vault(spark, folder).table(name)
+    return computed_vault(spark, folder, record_source).table(name)
 
 
 def _vault_job(name: str):
-    def job(spark: SparkSession, folder: str) -> DataFrame:
-        return vault_table(spark, folder, name)
+    def job(spark: SparkSession, folder: str,
+            record_source: str = DEFAULT_RECORD_SOURCE) -> DataFrame:
+        return vault_table(spark, folder, name, record_source)
     job.__name__ = f"{name}_load"
     job.__doc__ = f"The ``{name}`` table loaded from the snapshot and the change stream."
     return job
@@ -237,10 +240,11 @@ def type_conformance_check(spark, folder) -> DataFrame:
 # ----------------------------------------------------------------------------- stored vault
 
 
-def new_store(spark: SparkSession, label: str = "vault") -> VaultStore:
+def new_store(spark: SparkSession, label: str = "vault",
+              record_source: str = DEFAULT_RECORD_SOURCE) -> VaultStore:
     root = new_work_dir(spark, label)
     database = f"{label}_{root.rsplit('-', 1)[-1]}"
-    return VaultStore(spark, database, root)
+    return VaultStore(spark, database, root, record_source)
 
 
 def vault_initial_load(spark, folder, snapshot_time: str = SNAPSHOT_TIME) -> DataFrame:
