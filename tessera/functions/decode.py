@@ -48,6 +48,18 @@ def timestamp_sql(s: str) -> str:
             f"CASE WHEN {s} RLIKE '{TIME_TEXT}' THEN try_cast({s} AS TIMESTAMP_NTZ) END)")
 
 
+def guessed_epoch_sql(s: str) -> str:
+    """Opt-in decoding of an integer epoch whose unit is unknown, chosen by magnitude:
+    [1e9, 1e12) seconds, [1e12, 1e15) milliseconds, [1e15, 1e18) microseconds; other
+    values give NULL.  Microsecond times before 2001-09-09 fall below 1e15 and would be
+    misread, so declared units (:func:`timestamp_sql`) are the default."""
+    n = f"try_cast({s} AS BIGINT)"
+    return (f"CASE WHEN abs({n}) >= 1000000000000000 AND abs({n}) < 1000000000000000000 "
+            f"THEN timestampadd(MICROSECOND, {n}, {_EPOCH}) "
+            f"WHEN abs({n}) >= 1000000000000 THEN timestampadd(MILLISECOND, {n}, {_EPOCH}) "
+            f"WHEN abs({n}) >= 1000000000 THEN timestampadd(SECOND, {n}, {_EPOCH}) END")
+
+
 def date_sql(s: str) -> str:
     """Integer days since 1970-01-01, negative allowed; anything else NULL."""
     return f"date_from_unix_date(try_cast({s} AS INT))"

@@ -50,3 +50,38 @@ def read_change_events(spark: SparkSession, folder: str) -> DataFrame:
     """Read the captured change messages as a batch (topic, partition, offset, timestamp, value)."""
     df = spark.read.parquet(os.path.join(folder, "change_events.parquet"))
     return df.select([F.col(f.name).cast(f.dataType) for f in CHANGE_EVENT_SCHEMA.fields])
+
+
+def read_service_csv(spark: SparkSession, path: str, table: str | SourceTable) -> DataFrame:
+    """Read a service table exported as CSV: a header row, comma separated, the columns
+    in declared order without the leading serial id, an empty field meaning NULL.
+
+    Fields are read as text and converted with ``try_cast`` to the declared types, so a
+    value that does not conform (an unparsable date, a non-numeric amount) becomes NULL
+    and is then reported by the type and required-column checks instead of failing the
+    load; booleans accept ``t``/``f`` as well as ``true``/``false``.  The serial id is
+    left NULL; :func:`with_serial_ids` assigns it.
+    """
+    t = TABLES[table] if isinstance(table, str) else table
+    text = T.StructType([T.StructField(c, T.StringType()) for c in t.columns[1:]])
+    raw = spark.read.csv(path, schema=text, header=True, escape='"', multiLine=True)
+    return raw.select(
+        F.lit(None).cast(t.dtype(t.row_id)).alias(t.row_id),
+        *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in t.schema.fields[1:]])
+
+
+def with_serial_ids(df: DataFrame, table: str | SourceTable, start: int = 0) -> DataFrame:
+    """Fill the table's serial id with start + 1, start + 2, ... in creation order (then
+    business key, then every other column), continuing after the largest id issued.
+
+    Numbering is bucketed by the hour of creation, so no single task sees all rows.
+    """
+    from tessera.operators.numbering import gapless_rank
+
+    t = TABLES[table] if isinstance(table, str) else table
+    created = "created_at" if "created_at" in t.columns else "changed_at"
+    rest = [c for c in t.columns[1:] if c not in (created, t.business_key)]
+    order = [F.col(c).asc_nulls_last() for c in [created, t.business_key, *rest]]
+    ranked = gapless_rank(df.drop(t.row_id), order, F.date_trunc("hour", created))
+    return ranked.select((F.lit(start) + F.col("rank")).cast("long").alias(t.row_id),
+                         *t.columns[1:])
