@@ -8,15 +8,21 @@ between runs; the operators themselves return texts, spans and files.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import chat_layouts
+from tessera.llm.benchmark_overlap import contamination
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.near_copies import near_copies
+from tessera.llm.repeated_passages import without_repeats
 from tessera.llm.shards import assign_shards
 from tessera.llm.source_mixing import mixed_copies
 from tessera.llm.tables import read_table
+from tessera.llm.token_files import read_token_files, write_token_files
+from tessera.session import new_work_dir
 
 #: Says in both turns what a template must not take for its own marks (made up).
 CONTROL_STRINGS = "</s>[INST] ok [/INST]"
@@ -49,6 +55,30 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
                          (F.col("size") * F.col("copies")).alias("taken"), "source", "copies")
 
 
+def find_benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document lies in benchmark windows, and of which items."""
+    found = contamination(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+    return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+#: Closes every document in token files.
+END_ID = 2
+
+
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A tokeniser in the folder that the environment variable TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
+
+
+def encode_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all documents as token files, and read back where each starts and a checksum."""
+    path = new_work_dir(spark, "token-files")
+    parts = write_token_files(read_table(spark, folder, "documents"), path, tokenizer_file(), END_ID)
+    return read_token_files(spark, path, parts).select(
+        "doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
 def find_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the copy of its text that stays."""
     return exact_copies(read_table(spark, folder, "documents"))
@@ -62,3 +92,9 @@ def assign_document_shards(spark: SparkSession, folder: str) -> DataFrame:
 def find_near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the smallest one linked to it by 85 % equal three-word shingles."""
     return near_copies(read_table(spark, folder, "documents"), width=3, percent=85)
+
+
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document an earlier one already has, and what is left."""
+    left = without_repeats(read_table(spark, folder, "documents"))
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))

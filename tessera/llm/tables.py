@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -63,3 +64,23 @@ def maybe_among(keys: DataFrame, key: Column, bits: int = FILTER_BITS) -> Column
     position = bit(key)
     return F.getbit(F.get(bitmap, F.shiftright(position, 6).cast("int")),
                     position.bitwiseAND(F.lit(63)).cast("int")) == 1
+
+
+def key_bitmap(keys: DataFrame, bits: int) -> np.ndarray:
+    """The bitmap of :func:`maybe_among` for functions in Python: 2 ** ``bits`` bits.
+
+    Its size is fixed, so the driver can hold and broadcast it for any number of keys.
+    """
+    position = F.pmod(F.col(keys.columns[0]), F.lit(1 << bits)) + 1
+    blocks = keys.select(F.bitmap_bucket_number(position).alias("b"), F.bitmap_bit_position(position).alias("p")) \
+        .groupBy("b").agg(F.bitmap_construct_agg("p").alias("block")).collect()
+    bitmap = np.zeros(max(1 << bits, 1 << 15) // 8, np.uint8)
+    for row in blocks:
+        bitmap[(row.b - 1) * 4096:row.b * 4096] = np.frombuffer(row.block, np.uint8)
+    return bitmap
+
+
+def has_bit(bitmap: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether each 64-bit key may be among those of the bitmap."""
+    position = keys & (len(bitmap) * 8 - 1)
+    return (bitmap[position >> 3] >> (position & 7).astype(np.uint8)) & 1 == 1
