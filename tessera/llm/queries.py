@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tessera.llm import chat_layouts
 from tessera.llm.benchmark_overlap import contamination
+from tessera.llm.disclosure import personal_data
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.near_copies import near_copies
 from tessera.llm.repeated_passages import without_repeats
@@ -22,12 +23,38 @@ from tessera.llm.shards import assign_shards
 from tessera.llm.source_mixing import mixed_copies
 from tessera.llm.tables import read_table
 from tessera.llm.token_files import read_token_files, write_token_files
+from tessera.llm.toxicity import score_texts, train_toxicity
 from tessera.session import new_work_dir
 
 #: Says in both turns what a template must not take for its own marks (made up).
 CONTROL_STRINGS = "</s>[INST] ok [/INST]"
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity of every document, by a model that has not seen a fifth of the labels."""
+    docs = read_table(spark, folder, "documents")
+    held_out = F.pmod(F.crc32(F.col("doc_id").cast("string")), F.lit(5)) == 0
+    machine = train_toxicity(docs, read_table(spark, folder, "labels"), ~held_out)
+    return score_texts(docs, machine).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data of every document: counts, and all spans as text."""
+    def joined(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(
+            ":", s["kind"], s["start"].cast("string"), s["stop"].cast("string"))), ",")
+
+    def of(*kinds):
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    base = ("email", "ip", "card", "phone")
+    return personal_data(read_table(spark, folder, "documents")).select(
+        "doc_id", *[F.size(of(k)).cast("long").alias(f"n_{k}") for k in base],
+        F.sha2(joined(of(*base)), 256).alias("base_sha256"),
+        joined("spans").alias("spans"))
+
+
 def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation as training text, read back: turns, learned text and their digests.
 

@@ -13,6 +13,8 @@ CHUNK_BYTES = 1 << 20
 
 _SPACE = np.zeros(256, bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+#: Parts terms: every ASCII character but letters and digits.
+_SIGN = np.array([b < 128 and not chr(b).isalnum() for b in range(256)])
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -40,13 +42,14 @@ class Words:
     """The words of several texts: runs of bytes other than ASCII white space.
 
     ``hashes`` has one value per word of all texts in order; those of text ``i`` are at
-    ``first[i]:first[i + 1]``.  ``begin`` and ``end`` are byte positions in ``data``.
+    ``first[i]:first[i + 1]``.  ``begin`` and ``end`` are byte positions in ``data``.  With
+    ``signs`` all ASCII characters but letters and digits part words.
     """
 
-    def __init__(self, texts: Sequence[bytes], lower: bool = False):
+    def __init__(self, texts: Sequence[bytes], lower: bool = False, signs: bool = False):
         self.data = b" ".join([*texts, b""])
         raw = np.frombuffer(self.data, np.uint8)
-        inside = np.concatenate(([False], ~_SPACE[raw], [False]))
+        inside = np.concatenate(([False], ~(_SIGN if signs else _SPACE)[raw], [False]))
         edges = np.flatnonzero(inside[1:] != inside[:-1])
         self.begin, self.end = edges[::2], edges[1::2]
         if lower:
