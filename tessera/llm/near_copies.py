@@ -17,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -31,7 +32,7 @@ from tessera.llm.word_hashes import Words, chunks, shingled
 #: Values of a sketch that generate candidates.
 SKETCH = 32
 #: Values of a sketch that estimate an overlap; smaller sets are compared whole.
-ESTIMATE = 256
+ESTIMATE = 1024
 #: Chance of missing a pair just at the similarity, in candidates and in estimates.
 MISS = 1e-6
 #: Rows of an inverted list compared in one go; longer lists are cut into blocks of this
@@ -85,74 +86,80 @@ def _full_sets(width: int):
     return run
 
 
-def estimated_overlap(one: np.ndarray, size: int, others: np.ndarray, lengths: np.ndarray,
-                      sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Jaccard similarity of one sketch and others, and whether it is exact.
-
-    ``others`` has one sorted sketch a row, filled up with the largest value.  The smaller of
-    two incomplete sketches' last values bounds the part of the union that both have seen.
-    """
-    top = np.uint64(1 << 32)
-    last = np.where(sizes > ESTIMATE, others[np.arange(len(others)), lengths - 1].astype(np.uint64), top)
-    bound = np.minimum(last, np.uint64(one[-1]) if size > ESTIMATE else top)
-    seen = (others.astype(np.uint64) <= bound[:, None]) & (np.arange(others.shape[1]) < lengths[:, None])
-    at = np.minimum(np.searchsorted(one, others), len(one) - 1)
-    shared = ((one[at] == others) & seen).sum(axis=1)
-    union = np.searchsorted(one.astype(np.uint64), bound, "right") + seen.sum(axis=1) - shared
-    return shared / np.maximum(union, 1), bound == top
-
-
-class _Forest:
-    def __init__(self, parts: np.ndarray):
-        self.parts = np.unique(parts, return_inverse=True)[1]
-
-    def join(self, a: int, b: int) -> None:
-        self.parts[self.parts == self.parts[b]] = self.parts[a]
-
-
-def _list_links(rows: pd.DataFrame, similarity: float, all_pairs: bool) -> list[tuple]:
+class _Heads:
+    """Sketches of the documents of one list, as rows of a table filled up at the end."""
+
+    def __init__(self, heads: list[np.ndarray], sizes: np.ndarray):
+        self.heads, self.sizes = heads, sizes
+        self.lengths = np.array([len(h) for h in heads])
+        self.table = np.zeros((len(heads), self.lengths.max()), np.uint32)
+        self.filled = np.arange(self.table.shape[1]) < self.lengths[:, None]
+        self.table[self.filled] = np.concatenate(heads)
+
+    def overlap(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Estimated Jaccard similarity of one document and others, and whether it is exact.
+
+        Of incomplete sketches only the part up to the smaller last value counts: of that
+        part of the union both sketches have seen everything.
+        """
+        one, table = self.heads[i], self.table[others]
+        seen, exact = self.filled[others], np.maximum(self.sizes[others], self.sizes[i]) <= ESTIMATE
+        held = np.full(len(others), len(one))
+        if not exact.all():
+            ends = [np.where(self.sizes[k] <= ESTIMATE, np.iinfo(np.uint32).max, last) for k, last in (
+                (i, one[-1]), (others, table[np.arange(len(others)), self.lengths[others] - 1]))]
+            bound = np.minimum(*ends).astype(np.uint32)
+            seen, held = seen & (table <= bound[:, None]), np.searchsorted(one, bound, "right")
+        at = np.minimum(np.searchsorted(one, table), len(one) - 1)
+        shared = ((one[at] == table) & seen).sum(axis=1)
+        return shared / np.maximum(held + seen.sum(axis=1) - shared, 1), exact
+
+
+def _list_links(ids: np.ndarray, sizes: np.ndarray, heads: np.ndarray, parts: np.ndarray,
+                similarity: float, all_pairs: bool) -> list[tuple]:
     """Likely links between the documents of one inverted list that lie in different parts."""
-    rows = rows.drop_duplicates("doc").sort_values("doc")
-    ids, sizes = rows["doc"].to_numpy(), rows["size"].to_numpy()
-    heads = [np.frombuffer(h, np.uint32) for h in rows["head"]]
-    lengths = np.array([len(h) for h in heads])
-    table = np.full((len(heads), lengths.max()), np.iinfo(np.uint32).max, np.uint32)
-    for i, head in enumerate(heads):
-        table[i, :len(head)] = head
-    forest, found = _Forest(rows["part"].to_numpy()), []
+    ids, first = np.unique(ids, return_index=True)
+    sizes, parts, found = sizes[first], parts[first].copy(), []
+    if len(ids) < 2 or (parts == parts[0]).all():
+        return found
+    sketches = _Heads([np.frombuffer(heads[i], np.uint32) for i in first], sizes)
     noise = 4.8 * math.sqrt(similarity * (1 - similarity) / ESTIMATE)
     for i in range(len(ids)):
         # The smallest document first: in a family it links most others at once.
-        open_ = np.flatnonzero((forest.parts != forest.parts[i])
-                               & (sizes >= similarity * sizes[i]) & (sizes * similarity <= sizes[i]))
+        others = (parts != parts[i]) & (sizes >= similarity * sizes[i]) & (sizes * similarity <= sizes[i])
         if all_pairs:
-            open_ = open_[open_ > i]
-        if not len(open_):
+            others[:i] = False
+        others = np.flatnonzero(others)
+        if not len(others):
             continue
-        overlap, exact = estimated_overlap(heads[i], sizes[i], table[open_], lengths[open_], sizes[open_])
-        likely = overlap >= np.where(exact, similarity - 1e-9, similarity - noise)
-        for j, value in sorted(zip(open_[likely], overlap[likely], strict=True), key=lambda x: -x[1]):
-            if all_pairs or forest.parts[j] != forest.parts[i]:
+        overlap, exact = sketches.overlap(i, others)
+        likely = np.flatnonzero(overlap >= np.where(exact, similarity - 1e-9, similarity - noise))
+        for k in likely[np.argsort(-overlap[likely], kind="stable")]:
+            j = others[k]
+            if all_pairs or parts[j] != parts[i]:
                 found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
                 if not all_pairs:
-                    forest.join(i, j)
+                    parts[parts == parts[j]] = parts[i]
     return found
 
 
 def _links_of_lists(similarity: float, all_pairs: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
-        for batch in batches:
-            held = batch if held is None else pd.concat([held, batch], ignore_index=True)
-            key = held[["value", "blocks"]].to_numpy()
-            starts = np.flatnonzero(np.any(key[1:] != key[:-1], axis=1)) + 1
-            found = []
-            for a, b in zip([0, *starts[:-1]], starts, strict=False):
-                found += _list_links(held[a:b], similarity, all_pairs)
-            held = held[starts[-1]:] if len(starts) else held
-            yield pd.DataFrame(found, columns=["a", "b"])
-        if held is not None:
-            yield pd.DataFrame(_list_links(held, similarity, all_pairs), columns=["a", "b"])
+        for batch in chain(batches, [None]):
+            if batch is not None:
+                held = batch if held is None else pd.concat([held, batch], ignore_index=True)
+            if held is None:
+                return
+            value, blocks = held["value"].to_numpy(), held["blocks"].to_numpy()
+            starts = np.flatnonzero((value[1:] != value[:-1]) | (blocks[1:] != blocks[:-1])) + 1
+            ends = [*starts.tolist()] if batch is not None else [*starts.tolist(), len(held)]
+            columns, found = [held[c].to_numpy() for c in ("doc", "size", "head", "part")], []
+            for a, b in zip([0, *ends], ends, strict=False):
+                found += _list_links(*[c[a:b] for c in columns], similarity, all_pairs)
+            held = held[ends[-1]:] if ends else held
+            # A pair often meets in several lists.
+            yield pd.DataFrame(sorted(set(found)), columns=["a", "b"])
     return run
 
 
