@@ -21,6 +21,11 @@ _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 TIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?)?Z?$"
 NUMBER_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
 
+# Encodings of decimals in change messages; each source table declares its own.
+BASE64, NUMBER = "base64", "number"
+# Milliseconds from 1970 to the year 10000; times beyond are no times.
+_LAST_MILLIS = 253402300800000
+
 
 def _sql(source: Column | str) -> str:
     if isinstance(source, str):
@@ -34,7 +39,8 @@ def micros_to_ntz(micros: Column) -> Column:
 
 
 def millis_to_ntz(millis: Column) -> Column:
-    return micros_to_ntz(millis * F.lit(1000))
+    """Epoch milliseconds to UTC wall time; NULL outside the years 1 to 9999 or so."""
+    return micros_to_ntz(F.when(millis.between(-62135596800000, _LAST_MILLIS - 1), millis) * F.lit(1000))
 
 
 def instant_to_ntz(ts: Column) -> Column:
@@ -48,45 +54,37 @@ def timestamp_sql(s: str) -> str:
             f"CASE WHEN {s} RLIKE '{TIME_TEXT}' THEN try_cast({s} AS TIMESTAMP_NTZ) END)")
 
 
-def guessed_epoch_sql(s: str) -> str:
-    """Opt-in decoding of an integer epoch whose unit is unknown, chosen by magnitude:
-    [1e9, 1e12) seconds, [1e12, 1e15) milliseconds, [1e15, 1e18) microseconds; other
-    values give NULL.  Microsecond times before 2001-09-09 fall below 1e15 and would be
-    misread, so declared units (:func:`timestamp_sql`) are the default."""
-    n = f"try_cast({s} AS BIGINT)"
-    return (f"CASE WHEN abs({n}) >= 1000000000000000 AND abs({n}) < 1000000000000000000 "
-            f"THEN timestampadd(MICROSECOND, {n}, {_EPOCH}) "
-            f"WHEN abs({n}) >= 1000000000000 THEN timestampadd(MILLISECOND, {n}, {_EPOCH}) "
-            f"WHEN abs({n}) >= 1000000000 THEN timestampadd(SECOND, {n}, {_EPOCH}) END")
-
-
 def date_sql(s: str) -> str:
     """Integer days since 1970-01-01, negative allowed; anything else NULL."""
     return f"date_from_unix_date(try_cast({s} AS INT))"
 
 
-def decimal_sql(s: str, precision: int, scale: int) -> str:
-    """Base64 big-endian two's-complement unscaled integer, or plain number text.
+def decimal_sql(s: str, precision: int, scale: int, encoding: str = BASE64) -> str:
+    """A decimal in the encoding that its source declares; anything else NULL.
 
-    The decoded bytes (up to 8, which covers every declared precision up to 18) are
-    sign-extended to 16 hex digits and read as a signed 64-bit integer, typed
-    ``DECIMAL(19,0)`` so that dividing by ``10^scale`` keeps every digit (a wider operand
-    would make Spark cut the quotient to 6 decimals).  Text that is not
-    valid base64 is read as a plain decimal number.  Digit-only text whose length is a
-    multiple of four is valid base64 and is read as such.
+    ``number`` is plain number text.  ``base64`` is a big-endian two's-complement unscaled
+    integer; text with a point or a minus sign, which base64 never has, is a plain number
+    there too.  Sign bytes beyond 8 are dropped, and the rest is read as a signed 64-bit
+    integer, typed ``DECIMAL(19,0)`` so that dividing by ``10^scale`` keeps every digit (a
+    wider operand would make Spark cut the quotient to 6 decimals).
     """
     target = f"DECIMAL({precision},{scale})"
-    h = f"hex(try_to_binary({s}, 'base64'))"
+    as_text = (f"CASE WHEN {s} RLIKE '{NUMBER_TEXT}' "
+               f"THEN try_cast(try_cast({s} AS DECIMAL(38,18)) AS {target}) END")
+    if encoding == NUMBER:
+        return as_text
+    if encoding != BASE64:
+        raise ValueError(f"unknown encoding of decimals: {encoding}")
+    h = (f"regexp_replace(hex(try_to_binary({s}, 'base64')), "
+         f"'^((00)+(?=[0-7].{{15}}$)|(FF)+(?=[89A-F].{{15}}$))', '')")
     sign = f"IF(substring({h}, 1, 1) < '8', '0', 'F')"
     unscaled = (f"CASE WHEN length({h}) BETWEEN 1 AND 16 THEN "
                 f"try_cast(conv(lpad({h}, 16, {sign}), 16, -10) AS DECIMAL(19,0)) END")
-    from_b64 = f"try_cast({unscaled} / {10 ** scale}BD AS {target})"
-    as_text = (f"CASE WHEN {s} RLIKE '{NUMBER_TEXT}' "
-               f"THEN try_cast(try_cast({s} AS DECIMAL(38,18)) AS {target}) END")
-    return f"coalesce({from_b64}, {as_text})"
+    return (f"CASE WHEN {s} RLIKE '[-.]' THEN {as_text} "
+            f"ELSE try_cast({unscaled} / {10 ** scale}BD AS {target}) END")
 
 
-def value_sql(s: str, dtype: T.DataType) -> str:
+def value_sql(s: str, dtype: T.DataType, decimals: str = BASE64) -> str:
     """SQL decoding message text ``s`` to ``dtype``; NULL where the text does not decode."""
     if isinstance(dtype, T.StringType):
         return s
@@ -95,13 +93,13 @@ def value_sql(s: str, dtype: T.DataType) -> str:
     if isinstance(dtype, T.DateType):
         return date_sql(s)
     if isinstance(dtype, T.DecimalType):
-        return decimal_sql(s, dtype.precision, dtype.scale)
+        return decimal_sql(s, dtype.precision, dtype.scale, decimals)
     return f"try_cast({s} AS {dtype.simpleString().upper()})"
 
 
-def decode_value(source: Column | str, dtype: T.DataType) -> Column:
+def decode_value(source: Column | str, dtype: T.DataType, decimals: str = BASE64) -> Column:
     """Column decoding the SQL expression ``source`` (message text) to ``dtype``."""
-    return F.expr(value_sql(_sql(source), dtype))
+    return F.expr(value_sql(_sql(source), dtype, decimals))
 
 
 def decode_timestamp(source: str) -> Column:
@@ -112,8 +110,8 @@ def decode_date(source: str) -> Column:
     return F.expr(date_sql(_sql(source)))
 
 
-def decode_decimal(source: str, precision: int, scale: int) -> Column:
-    return F.expr(decimal_sql(_sql(source), precision, scale))
+def decode_decimal(source: str, precision: int, scale: int, encoding: str = BASE64) -> Column:
+    return F.expr(decimal_sql(_sql(source), precision, scale, encoding))
 
 
 # ----------------------------------------------------------------------------- encoders

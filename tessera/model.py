@@ -43,6 +43,8 @@ class SourceTable:
     ``business_key`` is the table's own external id, code or SKU, or for history,
     movement and item tables the external id of the parent entity.  ``snapshot_file``
     is the file stem of the snapshot extract (None when the table is only captured).
+    ``decimals`` is how its change messages write decimals: ``base64`` or ``number``, as the
+    capture connector is set.
     """
 
     name: str
@@ -51,6 +53,7 @@ class SourceTable:
     business_key: str
     optional: tuple[str, ...] = ()
     snapshot_file: str | None = None
+    decimals: str = "base64"
 
     @property
     def schema(self) -> T.StructType:

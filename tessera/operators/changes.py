@@ -70,7 +70,11 @@ def parse_changes(events: DataFrame, dedupe: bool = True) -> DataFrame:
     """
     if dedupe:
         events = events.dropDuplicates(MESSAGE_KEY)
-    msg = F.from_json(F.col("value"), _MAP)
+    # The parser stops after the first object; as the only item of a list, an object with more
+    # text behind it is an error.
+    items = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<{_MAP}>",
+                        {"allowSingleQuotes": "false"})
+    msg = F.when(F.size(items) == 1, F.get(items, F.lit(0)))
     df = events.withColumn("_m", msg)
     m = F.col("_m")
     env = F.map_contains_key(m, "after")
@@ -148,14 +152,14 @@ def decoded_columns(table: SourceTable, columns: list[str] | None = None) -> lis
         if name == table.business_key:
             out.append(F.col("business_key").alias(name))
         else:
-            out.append(decode_value(f"body['{name}']", table.dtype(name)).alias(name))
+            out.append(decode_value(f"body['{name}']", table.dtype(name), table.decimals).alias(name))
     return out
 
 
 def bad_field_count(table: SourceTable) -> Column:
     """Fields present with a non-null value that decoded to NULL."""
     flags = [f"CASE WHEN body['{f.name}'] IS NOT NULL AND "
-             f"({value_sql(f"body['{f.name}']", f.dataType)}) IS NULL THEN 1 ELSE 0 END"
+             f"({value_sql(f"body['{f.name}']", f.dataType, table.decimals)}) IS NULL THEN 1 ELSE 0 END"
              for f in table.schema.fields]
     return F.expr(f"CAST({' + '.join(flags)} AS INT)")
 
@@ -187,7 +191,7 @@ def product_changes_with_defaults(events: DataFrame) -> DataFrame:
     body = F.col("body")
 
     def with_default(name: str, default) -> Column:
-        value = decode_value(f"body['{name}']", t.dtype(name))
+        value = decode_value(f"body['{name}']", t.dtype(name), t.decimals)
         return F.when(F.map_contains_key(body, name), value).otherwise(F.lit(default)).alias(name)
 
     return parsed.select(

@@ -198,10 +198,10 @@ def versioned_satellite(inputs: ChangeInputs, sat: VersionedSatellite,
     return close_versions(version_candidates(inputs, sat, record_source), sat)
 
 
-def event_rows(inputs: ChangeInputs, sat: EventSatellite,
-               record_source: str = DEFAULT_RECORD_SOURCE) -> DataFrame:
-    """One event per parent and event time; the first written record wins (earliest load
-    time, then smallest source row id, then smallest offset)."""
+def event_candidates(inputs: ChangeInputs, sat: EventSatellite,
+                     record_source: str = DEFAULT_RECORD_SOURCE) -> DataFrame:
+    """The first record of each event among the inputs, with what orders it among others:
+    ``_first`` has its load time, source row id, offset and partition."""
     key_name, key_expr, key_cols = parent_key(sat)
     cols = list(dict.fromkeys(key_cols + [sat.event_time, sat.tiebreak] + list(sat.attributes)))
     rows = inputs.rows(sat.source, cols)
@@ -209,15 +209,25 @@ def event_rows(inputs: ChangeInputs, sat: EventSatellite,
     keyed = rows.select(key_expr.alias(key_name), sat.event_time, "_load_date", sat.tiebreak,
                         "_offset", "_partition", *sat.attributes)
     keyed = keyed.filter(F.col(key_name).isNotNull())
-    first = keyed.groupBy(key_name, sat.event_time).agg(F.min_by(
-        F.struct(F.col("_load_date").alias("load_date"), *sat.attributes),
-        F.struct("_load_date", sat.tiebreak, "_offset", "_partition"),
-    ).alias("_w"))
-    return first.select(
-        key_name, sat.event_time, "_w.load_date",
-        F.lit(record_source).alias("record_source"),
-        *[F.col(f"_w.{a}").alias(a) for a in sat.attributes],
-    )
+    return first_events(keyed.select(
+        key_name, sat.event_time, F.col("_load_date").alias("load_date"),
+        F.lit(record_source).alias("record_source"), *sat.attributes,
+        F.struct("_load_date", F.col(sat.tiebreak).alias("_tiebreak"), "_offset", "_partition").alias("_first")), sat)
+
+
+def first_events(candidates: DataFrame, sat: EventSatellite) -> DataFrame:
+    """Of several records of one event, the first written: earliest load time, then smallest
+    source row id, then smallest offset.  Batches may arrive in any order."""
+    key = [parent_key(sat)[0], sat.event_time]
+    rest = [c for c in candidates.columns if c not in key]
+    return (candidates.groupBy(*key).agg(F.min_by(F.struct(*rest), F.col("_first")).alias("_w"))
+            .select(*key, *[F.col(f"_w.{c}").alias(c) for c in rest]))
+
+
+def event_rows(inputs: ChangeInputs, sat: EventSatellite,
+               record_source: str = DEFAULT_RECORD_SOURCE) -> DataFrame:
+    """One event per parent and event time (see :func:`first_events`)."""
+    return event_candidates(inputs, sat, record_source).drop("_first")
 
 
 # ----------------------------------------------------------------------------- whole vault

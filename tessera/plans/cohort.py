@@ -86,7 +86,7 @@ def cohort_monthly_revenue(orders: DataFrame, start: str, end: str) -> DataFrame
     sizes = cohort_sizes(cohorts(orders, start, end)).withColumnRenamed("cohort_month", "month")
     return monthly_revenue(orders, start, end).join(sizes, "month").select(
         "month", "revenue", "cohort_size",
-        _ratio(F.col("revenue"), F.col("cohort_size")).alias("revenue_per_customer"))
+        _ratio(F.col("revenue"), F.col("cohort_size")).cast("decimal(25,2)").alias("revenue_per_customer"))
 
 
 def cohort_own_revenue(orders: DataFrame, start: str, end: str) -> DataFrame:
@@ -97,7 +97,7 @@ def cohort_own_revenue(orders: DataFrame, start: str, end: str) -> DataFrame:
            .agg(F.sum("amount").cast("decimal(25,2)").alias("own_revenue")))
     return cohort_sizes(members).join(own, "cohort_month", "left").select(
         "cohort_month", "cohort_size", "own_revenue",
-        _ratio(F.col("own_revenue"), F.col("cohort_size")).alias("own_revenue_per_customer"))
+        _ratio(F.col("own_revenue"), F.col("cohort_size")).cast("decimal(25,2)").alias("own_revenue_per_customer"))
 
 
 def cohort_retention_report(orders: DataFrame, start: str, end: str) -> DataFrame:

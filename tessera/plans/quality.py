@@ -198,10 +198,10 @@ def orphan_reference_check(tables: dict[str, DataFrame], row_ids: dict[str, str]
     return reduce(DataFrame.unionByName, parts)
 
 
-UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}$"
-CURRENCY_TEXT = r"^[A-Z]{3}$"
+UUID_TEXT = r"^[0-9a-f]{8}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{4}-[0-9a-f]{12}\z"
+CURRENCY_TEXT = r"^[A-Z]{3}\z"
 _OCTET = r"(25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
-IPV4_TEXT = rf"^{_OCTET}(\.{_OCTET}){{3}}$"
+IPV4_TEXT = rf"^{_OCTET}(\.{_OCTET}){{3}}\z"
 _H = r"[0-9a-fA-F]{1,4}"
 _V4 = rf"{_OCTET}(\.{_OCTET}){{3}}"
 IPV6_TEXT = (
@@ -218,7 +218,12 @@ IPV6_TEXT = (
     rf"|({_H}:){{6}}{_V4}"
     rf"|::((ffff|FFFF)(:0{{1,4}})?:)?{_V4}"
     rf"|({_H}:){{1,5}}:{_V4}"
-    ")$"
+    rf"|({_H}:){{1,4}}(:{_H}){{1}}:{_V4}"
+    rf"|({_H}:){{1,3}}(:{_H}){{1,2}}:{_V4}"
+    rf"|({_H}:){{1,2}}(:{_H}){{1,3}}:{_V4}"
+    rf"|{_H}:(:{_H}){{1,4}}:{_V4}"
+    rf"|:(:{_H}){{1,5}}:{_V4}"
+    r")\z"
 )
 
 # Declared column types with a textual form: (snapshot table, column, pattern).

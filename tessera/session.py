@@ -45,8 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints.
 
     Read from the session (``spark.checkpoint.dir`` or a directory already set on the
-    context); only when neither is set, as in local tests, a fresh local folder is made
-    and registered.
+    context).  When neither is set a local session gets a fresh folder; on a cluster that is
+    an error, since each executor would write to its own disk.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="tessera-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -117,3 +117,13 @@ def test_order_changes_count_undecodable_fields(spark):
     assert rows["o-1"].order_date == datetime(2024, 3, 7, 14, 13, 49, 356664)
     assert str(rows["o-1"].expected_delivery_date) == "2025-04-01"
     assert rows["o-2"].bad_fields == 1 and rows["o-2"].op == "d"
+
+
+def test_only_whole_json_objects_and_real_times_count(spark):
+    topic, at = "postgres-master-order.public.orders", datetime(2024, 1, 15, 14, tzinfo=timezone.utc)
+    values = ["{'order_external_id': 'o'}", '{"order_external_id": "o"} more', '{"order_external_id": "o"}}',
+              '{"order_external_id": "o", "__source_ts_ms": 9223372036854775807}']
+    events = spark.createDataFrame([(topic, 0, i, at, v) for i, v in enumerate(values)], CHANGE_EVENT_SCHEMA)
+    rows = sorted(ch.parse_changes(events).select("offset", "reason", "load_date").collect())
+    assert [r.reason for r in rows] == ["bad_json"] * 3 + [None]
+    assert rows[3].load_date == datetime(2024, 1, 15, 14)

@@ -5,9 +5,6 @@ import tempfile
 from datetime import datetime
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
-from tessera.functions.decode import guessed_epoch_sql
 from tessera.plans import quality
 from tessera.sources.tables import read_service_csv, with_serial_ids
 
@@ -34,10 +31,3 @@ def test_csv_load_types_and_serial_ids(spark):
     assert ids == {"SKU-2": 101, "SKU-1": 102}
     missing = quality.required_column_check({"products": with_serial_ids(df, "products")}).collect()
     assert [(r.row_id, r.rule) for r in missing] == [(2, "required:price")]
-
-
-def test_guessed_epoch_units(spark):
-    df = spark.createDataFrame([("1705314600",), ("1705314600123",), ("1705314600123456",), ("42",)], "s string")
-    got = [r[0] for r in df.select(F.expr(guessed_epoch_sql("s"))).collect()]
-    assert got == [datetime(2024, 1, 15, 10, 30), datetime(2024, 1, 15, 10, 30, 0, 123000),
-                   datetime(2024, 1, 15, 10, 30, 0, 123456), None]

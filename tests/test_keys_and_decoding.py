@@ -55,3 +55,13 @@ def test_decimal_round_trip(spark):
     back = out.select("v", "b", decode_decimal("b", 15, 2).alias("w")).collect()
     assert all(r.v == r.w for r in back)
     assert {r.b for r in back if r.v == Decimal("10.50")} == {"BBo="}
+
+
+def test_decimals_follow_the_declared_encoding(spark):
+    texts = ["100", "25", "1234", "1000000", "7", "-3.5"]
+    df = spark.createDataFrame([(t,) for t in texts], "d string")
+    numbers = [r[0] for r in df.select(decode_decimal("d", 15, 2, "number")).collect()]
+    assert numbers == [Decimal(t) for t in texts]
+    wide = spark.createDataFrame([("AAAAAAAAAAAEGg==",), ("//////////////8=",), ("BBo=",)], "d string")
+    assert [r[0] for r in wide.select(decode_decimal("d", 15, 2)).collect()] == [
+        Decimal("10.50"), Decimal("-0.01"), Decimal("10.50")]

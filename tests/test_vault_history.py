@@ -119,3 +119,43 @@ def test_stream_resumes_after_restart(spark):
     assert _details(got) == EXPECTED
     rejects = store.table("change_rejects").count()
     assert rejects == 0
+
+    # The last micro-batch again, as after a crash before its commit; then all by a new stream.
+    before = {n: sorted(map(str, store.table(n).collect())) for n in ("sat_order_details", "hub_order")}
+    commits = os.path.join(checkpoint, "commits")
+    last = max(n for n in os.listdir(commits) if n.isdigit())
+    for name in (last, f".{last}.crc"):
+        os.remove(os.path.join(commits, name))
+    for folder in (checkpoint, checkpoint + "-new"):
+        start_vault_stream(store, file_changes(spark, stream_dir, max_files_per_trigger=1),
+                           folder, SNAP, available_now=True).awaitTermination()
+        assert before == {n: sorted(map(str, store.table(n).collect())) for n in before}
+    batches = [r[0] for r in store.raw("changes").select("batch_id").distinct().collect()]
+    assert len(batches) == 2 * len(files)
+
+
+EVENTS = {
+    "sat_order_status_history": ("postgres-master-order.public.order_status_history",
+                                 {"order_external_id": "o-1", "new_status": "paid"}, "changed_at", "change_reason"),
+    "sat_shipment_status_history": ("postgres-master-logistics.public.shipment_status_history",
+                                    {"shipment_external_id": "s-1", "new_status": "sent"}, "changed_at", "change_reason"),
+    "sat_shipment_movement": ("postgres-master-logistics.public.shipment_movements",
+                              {"shipment_external_id": "s-1"}, "movement_datetime", "operator_name"),
+    "sat_user_status_history": ("postgres-master.public.user_status_history",
+                                {"user_external_id": "u-1", "new_status": "active"}, "changed_at", "change_reason"),
+}
+
+
+def test_the_first_record_of_an_event_wins_in_any_batch_order(spark):
+    rows = {}
+    for k, who in enumerate(("first", "second")):
+        rows[who] = [(topic, 0, k, datetime(2024, 1, 15, 14, k, tzinfo=timezone.utc), json.dumps(
+            body | {time: 1705314600000000, person: who, "__op": "c", "__source_ts_ms": _ms(10 + k)}))
+            for topic, body, time, person in EVENTS.values()]
+    for tag, order in (("forth", ("first", "second")), ("back", ("second", "first"))):
+        store = _store(spark, f"events_{tag}")
+        initial_load(store, _snapshot(spark), SNAP)
+        for n, who in enumerate(order):
+            apply_changes(store, spark.createDataFrame(rows[who], CHANGE_EVENT_SCHEMA), n + 1, SNAP)
+        for name, (_, _, _, person) in EVENTS.items():
+            assert [r[person] for r in store.table(name).collect()] == ["first"], (tag, name)
