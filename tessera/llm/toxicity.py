@@ -14,7 +14,6 @@ share: scoring a text is a few look-ups for each letter, however long it is.
 from __future__ import annotations
 
 import zlib
-from collections import Counter
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
@@ -35,7 +34,7 @@ DECAY, SPAN = 0.85, 6
 #: Terms of the sample that the machine is fitted to, at most; the commonest ones.
 TERMS = 60_000
 #: Strength of the machine's regularisation, and rounds of choosing terms and fitting.
-PENALTY, ROUNDS = 0.02, 5
+PENALTY, ROUNDS = 0.05, 5
 #: Share of the toxic texts in which a term must be to blame to be learned in disguise.
 OFTEN = 0.02
 
@@ -139,8 +138,8 @@ def _fitted(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
     ridge[-1, -1] = 1e-6
     for _ in range(30):
         inside = y * (x @ w) < 1
-        active = x[inside] * cost[inside, None]
-        new = np.linalg.solve(ridge + active.T @ x[inside], active.T @ y[inside])
+        active, weight = x[inside], cost[inside].astype(np.float32)
+        new = np.linalg.solve(ridge + (active * weight[:, None]).T @ active, (weight * y[inside]) @ active)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -155,21 +154,28 @@ def train(texts: Sequence[bytes], toxic: np.ndarray, share: float) -> Machine:
     nothing = Machine(np.zeros(_CODES, np.float32), 0.0, float(np.log(max(share, 1e-6) / max(1 - share, 1e-6))))
     if not toxic.any() or toxic.all():
         return nothing
-    own = []
+    number: dict[bytes, int] = {}
+    bags = []
     for start, stop in chunks(texts):
         terms = Terms(texts[start:stop])
-        strings, text = np.array(terms.strings(), object), terms.text
+        own = np.array([number.setdefault(s, len(number)) for s in terms.strings()], np.int32)
+        own[terms.length < 3] = -1  # they have no subsequence
         for i in range(stop - start):
-            a, b = np.searchsorted(text, [i, i + 1])
-            own.append({s for s in strings[a:b] if len(s) > 2})
-    seen = Counter(s for bag in own for s in bag)
-    index = {s: i for i, s in enumerate(sorted(seen, key=lambda s: (-seen[s], zlib.crc32(s), s))[:TERMS])}
-    if not index:
+            bag = np.unique(own[slice(*np.searchsorted(terms.text, [i, i + 1]))])
+            bags.append(bag[bag >= 0])
+    # The commonest terms, numbered anew.
+    seen = np.bincount(np.concatenate([*bags, np.zeros(0, np.int32)]), minlength=len(number))
+    strings = list(number)
+    fitted = sorted(np.flatnonzero(seen).tolist(), key=lambda i: (-seen[i], zlib.crc32(strings[i]), strings[i]))[:TERMS]
+    if not fitted:
         return nothing
-    bags = [np.array(sorted(index[s] for s in bag if s in index), int) for bag in own]
-    strings = list(index)
+    anew = np.full(len(number), -1, np.int32)
+    anew[fitted] = np.arange(len(fitted))
+    bags = [np.sort(anew[bag][anew[bag] >= 0]) for bag in bags]
+    strings = [strings[i] for i in fitted]
+    del number, anew
     counts = np.array([np.bincount(np.concatenate([b for b, t in zip(bags, toxic, strict=True) if t == c] or [[]])
-                                   .astype(int), minlength=len(index)) for c in (0, 1)])
+                                   .astype(int), minlength=len(strings)) for c in (0, 1)])
     rate = (counts + [[0.5], [0.5]]) / np.array([[np.sum(toxic == 0) + 1], [np.sum(toxic == 1) + 1]])
     contrast = (rate[1] - rate[0]) / np.sqrt(rate.sum(axis=0))
 
@@ -185,13 +191,13 @@ def train(texts: Sequence[bytes], toxic: np.ndarray, share: float) -> Machine:
     known = np.unique(np.concatenate([code for _, code, _ in bare.subsequences()]))
     if not len(known):
         return nothing
-    landmark = _features(marks, known)
-    values, vectors = np.linalg.eigh((landmark @ landmark.T).astype(float))
+    landmark = _features(marks, known).astype(float)
+    values, vectors = np.linalg.eigh(landmark @ landmark.T)
     root = vectors * np.where(values > 1e-6, 1 / np.sqrt(np.maximum(values, 1e-6)), 0) @ vectors.T
-    to_features = landmark.T @ root
+    to_features = (landmark.T @ root).astype(np.float32)
     x = np.ones((len(strings), len(marks) + 1), np.float32)
-    for a in range(0, len(strings), 2000):
-        x[a:a + 2000, :-1] = _features(strings[a:a + 2000], known) @ to_features
+    for a in range(0, len(strings), 500):
+        x[a:a + 500, :-1] = _features(strings[a:a + 500], known) @ to_features
 
     # In a toxic text the terms of high value are to blame, one at least; in clean texts none is.
     value, clean = contrast, np.flatnonzero(counts[0])
@@ -237,10 +243,27 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     wanted = wanted if usable is None else wanted.filter(usable)
     counted = {r.toxic: r["count"] for r in wanted.groupBy("toxic").count().collect()}
     chosen = [wanted.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for c in (0, 1)]
-    rows = (docs.select("doc_id", text_of().alias("text"))
-            .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id").orderBy("doc_id").collect())
     share = counted.get(1, 0) / max(1, sum(counted.values()))
-    return train([r.text.encode() for r in rows], np.array([r.toxic for r in rows], int), share)
+
+    def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        texts, toxic, order = [], [], []
+        for batch in batches:
+            texts += [t.encode() for t in batch["text"]]
+            toxic += batch["toxic"].tolist()
+            order += batch["place"].tolist()
+        order = np.argsort(order, kind="stable")
+        machine = train([texts[i] for i in order], np.array(toxic, int)[order], share)
+        yield pd.DataFrame({"weights": [machine.weights.tobytes()], "slope": [machine.slope],
+                            "offset": [machine.offset]})
+
+    # The sample is bounded, so one task holds it; the driver gets the table of weights only.
+    rows = (docs.select("doc_id", text_of().alias("text"))
+            .join(F.broadcast(chosen[0].unionByName(chosen[1])), "doc_id")
+            .select("text", "toxic", F.xxhash64("doc_id").alias("place")))
+    fitted = rows.repartition(1).mapInPandas(fit, "weights binary, slope double, offset double").first()
+    if fitted is None:
+        return train([], np.zeros(0, int), share)
+    return Machine(np.frombuffer(fitted.weights, np.float32), fitted.slope, fitted.offset)
 
 
 def score_texts(docs: DataFrame, machine: Machine) -> DataFrame:
