@@ -29,6 +29,9 @@ from tessera.streaming.vault_stream import file_changes, start_vault_stream
 SNAPSHOT_TIME = "2025-04-01 00:00:00"
 # Default one-year report window of the cohort report.
 COHORT_START, COHORT_END = "2024-01-01", "2025-01-01"
+# The published warehouse mart, partitioned by shipment_date, and its key.
+WAREHOUSE_MART = "warehouse_delivery"
+WAREHOUSE_MART_KEY = ["shipment_date", "warehouse_code", "warehouse_name"]
 
 
 class _LazySnapshots(Mapping):
@@ -107,7 +110,18 @@ def cohort_own_revenue(spark, folder, start=COHORT_START, end=COHORT_END) -> Dat
 
 
 def cohort_retention_report(spark, folder, start=COHORT_START, end=COHORT_END) -> DataFrame:
-    return cohort.cohort_retention_report(service_orders(spark, folder), start, end)
+    """The report, which the session can also query as the view ``cohort_retention_report``."""
+    report = cohort.cohort_retention_report(service_orders(spark, folder), start, end)
+    report.createOrReplaceTempView("cohort_retention_report")
+    return report
+
+
+def cohort_report_by_status(spark, folder, status: str = "completed",
+                            start=COHORT_START, end=COHORT_END) -> DataFrame:
+    """The cohort report as if only orders of one status existed, so that cancelled and
+    returned orders are no purchases."""
+    orders = service_orders(spark, folder).filter(F.col("status") == status)
+    return cohort.cohort_retention_report(orders, start, end)
 
 
 def user_month_spine(spark, folder, end_month: str = "2025-03-01") -> DataFrame:
@@ -318,29 +332,29 @@ def purchase_analytics_refresh(spark, folder) -> DataFrame:
 def warehouse_delivery_refresh(spark, folder) -> DataFrame:
     """Rebuild the warehouse delivery mart from the vault, check its key and publish it."""
     mart = marts.warehouse_delivery(computed_vault(spark, folder))
-    return publish_full(spark, mart, "warehouse_delivery", new_work_dir(spark, "marts"),
-                        key=["shipment_date", "warehouse_code", "warehouse_name"])
+    return publish_full(spark, mart, WAREHOUSE_MART, new_work_dir(spark, "marts"),
+                        key=WAREHOUSE_MART_KEY, partition_by=["shipment_date"]
+                        ).select(*marts.WAREHOUSE_COLUMNS)
 
 
 def warehouse_delivery_unweighted(spark, folder) -> DataFrame:
     return marts.warehouse_delivery(computed_vault(spark, folder), weighted=False)
 
 
-def warehouse_delivery_day_refresh(spark, folder, day: str = "2025-04-10") -> DataFrame:
-    """Replace one business day of the stored warehouse mart and return that day's rows.
+def warehouse_delivery_day_refresh(spark, folder, day: str = "2025-03-27") -> DataFrame:
+    """Replace one business day of the published warehouse mart and return that day's rows.
 
-    The mart is stored partitioned by ``shipment_date``; only day ``day``'s partition is
-    overwritten (emptied when the day has no rows), so reruns add no duplicates.
+    Only ``day`` is computed, and only its partition is overwritten (emptied when the day has
+    no rows), so reruns add no duplicates.  Without a published mart the day becomes its first.
     """
-    vault = computed_vault(spark, folder)
-    mart = marts.warehouse_delivery(vault)
-    root = new_work_dir(spark, "marts")
-    table = f"warehouse_delivery_{root.rsplit('-', 1)[-1]}"
-    publish_full(spark, mart, table, root, partition_by=["shipment_date"])
-    day_rows = mart.filter(F.col("shipment_date") == F.lit(day).cast("date"))
-    overwrite_partition(spark, day_rows, table, "shipment_date", day)
-    stored = spark.table(table).filter(F.col("shipment_date") == F.lit(day).cast("date"))
-    return stored.select(*marts.WAREHOUSE_COLUMNS)
+    rows = marts.warehouse_delivery(computed_vault(spark, folder), day=day)
+    if spark.catalog.tableExists(WAREHOUSE_MART):
+        overwrite_partition(spark, rows, WAREHOUSE_MART, "shipment_date", day)
+    else:
+        publish_full(spark, rows, WAREHOUSE_MART, new_work_dir(spark, "marts"),
+                     key=WAREHOUSE_MART_KEY, partition_by=["shipment_date"])
+    return (spark.table(WAREHOUSE_MART).filter(F.col("shipment_date") == F.lit(day).cast("date"))
+            .select(*marts.WAREHOUSE_COLUMNS))
 
 
 # ----------------------------------------------------------------------------- transforms

@@ -1,11 +1,9 @@
 """Gapless numbering over a total order without funnelling all rows through one task.
 
 A window ``row_number() OVER (ORDER BY ...)`` with no partition runs in a single task.
-Instead, rows are cut into buckets by a coarse, order-preserving function of the leading
-sort key (for example the hour of a timestamp): every row of an earlier bucket sorts before
-every row of a later one.  Rows are numbered within their bucket by a partitioned window,
-and each bucket is offset by the number of rows in all earlier buckets, a running sum over
-the per-bucket counts (one row per bucket, so tiny next to the data).
+Instead, rows are range-partitioned and sorted by the whole order, so that many rows with one
+timestamp still spread over all tasks.  A row's number is its place in its partition plus the
+number of rows in all earlier partitions, a running sum over one count per partition.
 """
 
 from __future__ import annotations
@@ -13,20 +11,27 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.session import checkpoint_root
 
-def gapless_rank(df: DataFrame, order: list[Column], bucket: Column,
-                 name: str = "rank") -> DataFrame:
-    """``df`` with ``name`` = 1, 2, ... over ``order``; ``bucket`` must be monotone in
-    ``order`` (NULL buckets sort last)."""
-    keyed = df.withColumn("_bucket", bucket)
-    counts = keyed.groupBy("_bucket").agg(F.count("*").alias("_n"))
-    before = Window.orderBy(F.col("_bucket").asc_nulls_last()).rowsBetween(
-        Window.unboundedPreceding, -1)
-    offsets = counts.select(
-        F.col("_bucket").alias("_ob"),
-        F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    within = Window.partitionBy("_bucket").orderBy(*order)
-    numbered = keyed.withColumn("_pos", F.row_number().over(within))
-    return (numbered.join(offsets, numbered["_bucket"].eqNullSafe(offsets["_ob"]))
-            .withColumn(name, (F.col("_offset") + F.col("_pos")).cast("long"))
-            .drop("_bucket", "_ob", "_offset", "_pos"))
+# monotonically_increasing_id() holds the partition above these bits and the place below.
+_PLACE_BITS = 33
+
+
+def gapless_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+    """``df`` with ``name`` = 1, 2, ... over ``order``.
+
+    The placed rows are checkpointed: range borders are sampled, so a second computation
+    could cut the partitions elsewhere.
+    """
+    checkpoint_root(df.sparkSession)
+    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+              .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+              .withColumn("_part", F.shiftright("_id", _PLACE_BITS)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (placed.groupBy("_part").agg(F.count("*").alias("_n"))
+               .select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))
+    place = F.col("_id").bitwiseAND(F.lit((1 << _PLACE_BITS) - 1))
+    # One row per partition, so the broadcast side is bounded by the partition count.
+    return (placed.join(F.broadcast(offsets), "_part")
+            .withColumn(name, F.col("_offset") + place + 1)
+            .drop("_id", "_part", "_offset"))

@@ -77,7 +77,7 @@ def _micros(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def warehouse_delivery(vault, weighted: bool = True) -> DataFrame:
+def warehouse_delivery(vault, weighted: bool = True, day: str | None = None) -> DataFrame:
     """Orders, units, handling minutes, late shipments and customers per shipment day and
     warehouse.
 
@@ -86,10 +86,14 @@ def warehouse_delivery(vault, weighted: bool = True) -> DataFrame:
     order is reduced to (item rows, quantity) and (user rows) first; a shipment's weight in
     the mean is then the number of rows the join would have produced for it, and its units
     are counted once per user row, exactly as the join counts them.  With ``weighted``
-    false, each shipment counts once in the mean.
+    false, each shipment counts once in the mean.  With ``day``, only that shipment day is
+    computed.
     """
+    details = current(vault.table("sat_shipment_details"))
+    if day is not None:
+        details = details.filter(F.to_date("created_date") == F.lit(day).cast("date"))
     ship = (vault.table("hub_shipment").select("hub_shipment_key")
-            .join(current(vault.table("sat_shipment_details")).select(
+            .join(details.select(
                 "hub_shipment_key", "created_date", "dispatched_date",
                 "estimated_delivery_date", "actual_delivery_date"), "hub_shipment_key"))
     warehouses = (vault.table("link_shipment_warehouse")

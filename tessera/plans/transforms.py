@@ -21,8 +21,7 @@ def order_number_assign(orders: DataFrame, width: int = 8) -> DataFrame:
     order = [F.col(c).asc_nulls_last()
              for c in ["order_date", "user_external_id", "order_external_id", "order_id"]]
     ranked = gapless_rank(orders.select("order_id", "order_date", "user_external_id",
-                                        "order_external_id"),
-                          order, F.date_trunc("hour", "order_date"))
+                                        "order_external_id"), order)
     digits = F.col("rank").cast("string")
     padded = F.when(F.length(digits) < width, F.lpad(digits, width, "0")).otherwise(digits)
     return ranked.select("order_id", "rank", F.concat(F.lit("ORD-"), padded).alias("new_order_number"))
@@ -53,8 +52,7 @@ def surrogate_id_assign(orders: DataFrame, order_changes: DataFrame) -> DataFram
            .join(orders.select("order_external_id"), "order_external_id", "left_anti"))
     start = orders.agg(F.max("order_id")).first()[0] or 0
     ranked = gapless_rank(new, [F.col("first_load_date").asc_nulls_last(),
-                                F.col("order_external_id")],
-                          F.date_trunc("hour", "first_load_date"))
+                                F.col("order_external_id")])
     return ranked.select("order_external_id",
                          (F.lit(start) + F.col("rank")).cast("long").alias("order_id"),
                          "first_load_date")

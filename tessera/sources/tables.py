@@ -72,16 +72,13 @@ def read_service_csv(spark: SparkSession, path: str, table: str | SourceTable) -
 
 def with_serial_ids(df: DataFrame, table: str | SourceTable, start: int = 0) -> DataFrame:
     """Fill the table's serial id with start + 1, start + 2, ... in creation order (then
-    business key, then every other column), continuing after the largest id issued.
-
-    Numbering is bucketed by the hour of creation, so no single task sees all rows.
-    """
+    business key, then every other column), continuing after the largest id issued."""
     from tessera.operators.numbering import gapless_rank
 
     t = TABLES[table] if isinstance(table, str) else table
     created = "created_at" if "created_at" in t.columns else "changed_at"
     rest = [c for c in t.columns[1:] if c not in (created, t.business_key)]
     order = [F.col(c).asc_nulls_last() for c in [created, t.business_key, *rest]]
-    ranked = gapless_rank(df.drop(t.row_id), order, F.date_trunc("hour", created))
+    ranked = gapless_rank(df.drop(t.row_id), order)
     return ranked.select((F.lit(start) + F.col("rank")).cast("long").alias(t.row_id),
                          *t.columns[1:])
