@@ -1,8 +1,7 @@
 """The corpus operators over a folder of tables, each with its production settings.
 
-Every function takes ``(spark, folder)``; ``folder`` holds ``documents.parquet`` (``doc_id``,
-``text``, ``source``, ...), ``labels.parquet``, ``benchmark.parquet`` and
-``conversations.parquet``.  The results are digests and counts, so that they can be compared
+Functions that take ``(spark, folder)`` read ``documents.parquet`` (``doc_id``, ``text``,
+``source``, ...), ``labels.parquet`` and ``benchmark.parquet`` of that folder.  The results are digests and counts, so that they can be compared
 between runs; the operators themselves return texts, spans and files.
 """
 
@@ -26,9 +25,6 @@ from tessera.llm.token_files import read_token_files, write_token_files
 from tessera.llm.toxicity import score_texts, train_toxicity
 from tessera.session import new_work_dir
 
-#: Says in both turns what a template must not take for its own marks (made up).
-CONTROL_STRINGS = "</s>[INST] ok [/INST]"
-
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity of every document, by a model that has not seen a fifth of the labels."""
@@ -55,16 +51,12 @@ def find_personal_data(spark: SparkSession, folder: str) -> DataFrame:
         joined("spans").alias("spans"))
 
 
-def format_conversations(spark: SparkSession, folder: str) -> DataFrame:
+def formatted_conversations(messages: DataFrame) -> DataFrame:
     """Every conversation as training text, read back: turns, learned text and their digests.
 
-    Conversation -1 is added to show that control strings in texts come back unchanged.
+    Reads ``conv_id``, ``turn``, ``role`` and ``text`` of single messages.
     """
-    messages = read_table(spark, folder, "conversations").select(
-        F.col("conv_id").cast("long"), F.col("turn").cast("long"), "role", "text")
-    probe = spark.createDataFrame([(-1, 0, "user", CONTROL_STRINGS), (-1, 1, "assistant", CONTROL_STRINGS)],
-                                  messages.schema)
-    records = chat_layouts.conversation_records(messages.unionByName(probe))
+    records = chat_layouts.conversation_records(messages)
     chats = chat_layouts.read_formatted(chat_layouts.format_chat(chat_layouts.canonical_turns(records)))
     said = F.array_join(F.transform("read_turns", lambda t: F.concat(
         t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")

@@ -118,10 +118,12 @@ def mixed_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:
-    """The documents themselves, each repeated as often as :func:`mixed_copies` says."""
+    """The documents themselves, each repeated as often as :func:`mixed_copies` says.
+
+    Rows that share a ``doc_id`` are all taken as often as the one taken most.
+    """
     copies = (mixed_copies(docs, **settings).filter("copies > 0")
-              .select(F.col("doc_id").alias("_taken_id"), F.col("copies").alias("_copies"))
-              .distinct())
+              .groupBy(F.col("doc_id").alias("_taken_id")).agg(F.max("copies").alias("_copies")))
     repeated = docs.join(copies, F.col("doc_id").eqNullSafe(F.col("_taken_id")))
     return (repeated.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies"))))
             .select(*docs.columns))
