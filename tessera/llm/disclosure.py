@@ -4,8 +4,9 @@ Addresses, numbers and the like are found by their form.  Taking them out is not
 the words beside them point to the same person.  How much a term reveals of an entity is
 measured over the whole corpus: their pointwise mutual information, as a share of the
 entity's own information content.  A term that occurs nowhere but beside the entity reveals
-all of it (1), one that is as common elsewhere reveals nothing (0).  Terms above one threshold
-are generalised, above a higher one removed, wherever they occur.
+all of it (1), one that is as common elsewhere reveals nothing (0).  This holds for entities of
+a single document too: a term found in few others leads to it, even if they met by chance.
+Terms above one threshold are generalised, above a higher one removed, wherever they occur.
 """
 
 from __future__ import annotations
@@ -23,8 +24,6 @@ from tessera.llm.word_hashes import Words, chunks
 
 #: Terms on each side of an entity that are taken to speak of it.
 BESIDE = 8
-#: Documents in which term and entity must meet before their link counts as more than chance.
-LEAST_DOCS = 3
 #: Share of an entity's information from which a term is generalised, and removed.
 GENERALISE, REMOVE = 0.8, 0.95
 #: Bits of the bitmaps that pick the terms to look at (2 MB each).
@@ -158,13 +157,14 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     """
     spark = docs.sparkSession
     entities = near.select("doc_id", "entity").distinct().groupBy("entity").agg(F.count("*").alias("entity_docs"))
-    pairs = stored(near.groupBy("entity", "term").agg(F.count("*").alias("both")).filter(F.col("both") >= LEAST_DOCS),
-                   "entity-terms")
-    bitmap = spark.sparkContext.broadcast(key_bitmap(pairs.select("term"), TERM_BITS))
+    pairs = near.groupBy("entity", "term").agg(F.count("*").alias("both"))
+    # Only counts matter from here on, so a common term has few rows however many entities it meets.
+    links = stored(pairs.join(entities, "entity").select("term", "both", "entity_docs").distinct(), "entity-terms")
+    bitmap = spark.sparkContext.broadcast(key_bitmap(links.select("term"), TERM_BITS))
     counts = (docs.select(text_of().alias("text")).mapInPandas(_term_counts(bitmap), "term long, docs long")
               .groupBy("term").agg(F.sum("docs").alias("term_docs")))
     content = F.log(F.lit(float(docs.count())) / F.col("entity_docs"))
-    return (pairs.join(entities, "entity").join(counts, "term").filter(content > 0)
+    return (links.join(counts, "term").filter(content > 0)
             .groupBy("term").agg(F.max(1 + F.log(F.col("both") / F.col("term_docs")) / content).alias("disclosure"))
             .filter(F.col("disclosure") >= GENERALISE)
             .withColumn("kind", F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("general")))

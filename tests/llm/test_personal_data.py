@@ -58,3 +58,14 @@ def test_terms_that_only_stand_beside_an_entity_go(documents):
     clean = {r.doc_id: r.text for r in without_personal_data(docs).collect()}
     assert clean[10] == rows[8][1] and clean[4].endswith(" [TERM]!") and "[EMAIL]" in clean[0]
     assert "Quillon" not in "".join(clean.values()) and personal_data(documents([])).collect() == []
+
+
+def test_terms_beside_rare_entities_go(documents):
+    common = "river stone cloud paper green house"
+    rows = [(1, f"{common} Quillon wrote from q@example.org {common}"), (2, f"{common} ask Tamsel at 192.0.2.7 {common}"),
+            (3, f"{common} {common} 192.0.2.7 is how Tamsel answers"), (4, f"{common} says Quillon")]
+    rows += [(i, f"{common} wrote from ask at is how answers says") for i in range(10, 100)]
+    got = {r.doc_id: {(s.kind, rows[r.doc_id - 1][1][s.start:s.stop]) for s in r.spans}
+           for r in personal_data(documents(rows)).collect() if r.spans}
+    assert got == {1: {("email", "q@example.org"), ("general", "Quillon")}, 4: {("general", "Quillon")},
+                   2: {("ip", "192.0.2.7"), ("remove", "Tamsel")}, 3: {("ip", "192.0.2.7"), ("remove", "Tamsel")}}
