@@ -4,11 +4,15 @@ A window is a run of consecutive words.  Every window has a *minimiser*, the sma
 the short word groups in it, and neighbours mostly share theirs.  Such a run of windows
 travels as one packed string to the bucket of its minimiser, so equal windows of all
 documents meet there.  Only minimisers that several documents have are sent at all.
+
+The bucket of a frequent minimiser would grow with the corpus.  Its windows travel one by one
+instead, as digests, each to a bucket of its own.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pandas as pd
@@ -23,8 +27,12 @@ from tessera.llm.word_hashes import Words, chunks, shingled
 WINDOW = 13
 #: Words of the groups whose smallest hash is the minimiser.
 GROUP = 3
-#: Bits of the bitmap of minimisers that several documents have (8 MB).
+#: Bits of the bitmap of minimisers that several documents have (8 MB), and of the frequent ones.
 SHARED_BITS = 26
+#: Windows that may meet in the bucket of a minimiser; a task keeps them in memory.
+MOST = 20_000
+#: Single windows that are compared before they are sent.
+AT_ONCE = 100_000
 
 
 def _smallest(values: np.ndarray, width: int) -> np.ndarray:
@@ -56,38 +64,78 @@ def _minimisers(window: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             ids, found = batch["doc_id"].to_numpy(), []
-            for i, _, _, least, _, _ in minimiser_runs([t.encode() for t in batch["text"]], window):
-                found.append((ids[i], np.unique(least)))
+            for i, _, _, least, begin, end in minimiser_runs([t.encode() for t in batch["text"]], window):
+                own, at = np.unique(least, return_inverse=True)
+                found.append((ids[i], own, np.bincount(at, end - begin + 1).astype(np.int64)))
             if found:
-                yield pd.DataFrame({"minimiser": np.concatenate([m for _, m in found]),
-                                    "doc_id": np.repeat([i for i, _ in found], [len(m) for _, m in found])})
+                yield pd.DataFrame({"minimiser": np.concatenate([m for _, m, _ in found]),
+                                    "doc_id": np.repeat([i for i, _, _ in found], [len(m) for _, m, _ in found]),
+                                    "windows": np.concatenate([n for _, _, n in found])})
     return run
 
 
-def _packed_runs(window: int, shared: Broadcast):
+def _digest(words: list[bytes]) -> bytes:
+    return blake2b(b" ".join(words), digest_size=16).digest()
+
+
+def _single(windows: list[tuple]) -> Iterator[tuple]:
+    """Rows of single windows, given as digest, document and place.
+
+    Half of the digest is the bucket, the rest follows a blank, with which packed words never
+    start.  Where an earlier document of the list has the window, it is known to be a repeat:
+    its row has no words and may go anywhere.  So a window of very many documents is not sent
+    to its bucket by each of them.
+    """
+    owners = {}
+    for digest, doc, _ in windows:
+        owners[digest] = min(owners.get(digest, doc), doc)
+    for n, (digest, doc, start) in enumerate(windows):
+        if owners[digest] == doc:
+            yield int.from_bytes(digest[:8], "little", signed=True), doc, start, b" " + digest[8:]
+        else:
+            yield n, doc, start, b""
+
+
+def _packed_runs(window: int, bitmaps: Broadcast):
+    columns = ["bucket", "doc_id", "start", "words"]
+
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shared, frequent = np.split(bitmaps.value, 2)
         for batch in batches:
-            ids, rows = batch["doc_id"].to_numpy(), []
+            ids, rows, windows = batch["doc_id"].to_numpy(), [], []
             for i, words, first, least, begin, end in minimiser_runs([t.encode() for t in batch["text"]], window):
-                sent = np.flatnonzero(has_bit(shared.value, least))
-                begin, end = begin[sent], end[sent]
+                sent = np.flatnonzero(has_bit(shared, least))
+                least, begin, end = least[sent], begin[sent], end[sent]
                 stops = words.end[first + end + window - 1].tolist()
-                rows += [(m, ids[i], x, b" ".join(words.data[a:b].split())) for m, x, a, b in zip(
-                    least[sent].tolist(), begin.tolist(), words.begin[first + begin].tolist(), stops, strict=True)]
-            yield pd.DataFrame(rows, columns=["minimiser", "doc_id", "start", "words"])
+                for m, x, a, b, single in zip(least.tolist(), begin.tolist(), words.begin[first + begin].tolist(),
+                                              stops, has_bit(frequent, least).tolist(), strict=True):
+                    run_words = words.data[a:b].split()
+                    if single:
+                        windows += [(_digest(run_words[k:k + window]), ids[i], x + k)
+                                    for k in range(len(run_words) - window + 1)]
+                    else:
+                        rows.append((m, ids[i], x, b" ".join(run_words)))
+                if len(windows) >= AT_ONCE:
+                    yield pd.DataFrame(_single(windows), columns=columns)
+                    windows = []
+            yield pd.DataFrame([*rows, *_single(windows)], columns=columns)
     return run
 
 
 def _repeats(window: int):
     """Spans of windows that a document with a smaller id has.  Rows come in order of
-    minimiser and document, so the first document with a window is its owner."""
+    bucket and document, so the first document with a window is its owner."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        minimiser, owners, runs = None, {}, {}
+        bucket, owners, runs = None, {}, {}
         for batch in batches:
             found = []
-            for m, doc, start, packed in zip(*(batch[c].tolist() for c in batch), strict=True):
-                if m != minimiser:
-                    minimiser, owners, runs = m, {}, {}
+            for b, doc, start, packed in zip(*(batch[c].tolist() for c in batch), strict=True):
+                if b != bucket:
+                    bucket, owners, runs = b, {}, {}
+                if packed[:1] in (b"", b" "):  # a single window
+                    if not packed or runs.setdefault(packed, doc) != doc:
+                        found.append((doc, start, start + window))
+                    continue
                 words = packed.split(b" ")
                 last = len(words) - window
                 if runs.setdefault(packed, doc) != doc:  # all its windows are known
@@ -114,23 +162,34 @@ def _kept_spans(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "kept": kept})
 
 
-def without_repeats(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def dealt_runs(texts: DataFrame, window: int = WINDOW, most: int = MOST) -> DataFrame:
+    """The windows that may be repeats, as rows of ``bucket``, ``doc_id``, ``start`` and ``words``.
+
+    Equal windows have the same bucket.  No bucket has more than ``most`` different ones.
+    """
+    kind = texts.schema["doc_id"].dataType.simpleString()
+    place, size = F.pmod("minimiser", F.lit(1 << SHARED_BITS)), 1 << SHARED_BITS
+    # One bitmap in two halves, so that the texts are read once for both.
+    shared = (texts.mapInPandas(_minimisers(window), f"minimiser long, doc_id {kind}, windows long")
+              .groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"),
+                                        F.sum("windows").alias("windows"))
+              .filter("a < b").select(F.explode(F.when(F.col("windows") > most, F.array(place, place + size))
+                                                .otherwise(F.array(place)))))
+    bitmaps = texts.sparkSession.sparkContext.broadcast(key_bitmap(shared, SHARED_BITS + 1))
+    return texts.mapInPandas(_packed_runs(window, bitmaps), f"bucket long, doc_id {kind}, start int, words binary")
+
+
+def without_repeats(docs: DataFrame, window: int = WINDOW, most: int = MOST) -> DataFrame:
     """Remove every word that lies in a window which a document with a smaller id also has.
 
     Reads ``doc_id`` and ``text``.  Windows are judged on the texts as they are given, not on
     what is left of them.  Returns every row as ``doc_id``, ``n_words``, ``n_removed`` and
     ``text``, the kept words joined by one blank.  Texts shorter than a window, and rows
-    without an id, stay whole.
+    without an id, stay whole.  A task keeps up to ``most`` windows in memory.
     """
-    spark, kind = docs.sparkSession, docs.schema["doc_id"].dataType.simpleString()
+    kind = docs.schema["doc_id"].dataType.simpleString()
     texts = docs.filter("doc_id IS NOT NULL").select("doc_id", text_of().alias("text"))
-    shared = (texts.mapInPandas(_minimisers(window), f"minimiser long, doc_id {kind}")
-              .groupBy("minimiser").agg(F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-              .filter("a < b").select("minimiser"))
-    bitmap = spark.sparkContext.broadcast(key_bitmap(shared, SHARED_BITS))
-    packed = texts.mapInPandas(_packed_runs(window, bitmap),
-                               f"minimiser long, doc_id {kind}, start int, words binary")
-    spans = (packed.repartition("minimiser").sortWithinPartitions("minimiser", "doc_id")
+    spans = (dealt_runs(texts, window, most).repartition("bucket").sortWithinPartitions("bucket", "doc_id")
              .mapInPandas(_repeats(window), f"doc_id {kind}, start int, stop int"))
     kept = stored(spans.groupBy("doc_id").agg(F.collect_list(F.struct("start", "stop")).alias("s"))
                   .select("doc_id", F.col("s.start").alias("starts"), F.col("s.stop").alias("stops"))

@@ -1,14 +1,18 @@
 import re
+from collections import defaultdict
+
+import pytest
 
 from tessera.llm.benchmark_overlap import contamination, without_benchmark
-from tessera.llm.repeated_passages import without_repeats
+from tessera.llm.repeated_passages import MOST, dealt_runs, without_repeats
 
 
 def windows(words, size=13):
     return [tuple(words[i:i + size]) for i in range(len(words) - size + 1)]
 
 
-def test_repeats_match_a_scan_in_order_of_id(documents, odd_texts):
+@pytest.mark.parametrize("most", [MOST, 30, 0])
+def test_repeats_match_a_scan_in_order_of_id(documents, odd_texts, most):
     seen, expected = set(), {}
     for i, text in odd_texts:
         words = re.findall("[^ \t-\r]+", text or "")
@@ -18,10 +22,21 @@ def test_repeats_match_a_scan_in_order_of_id(documents, odd_texts):
         kept = " ".join(w for k, w in enumerate(words) if k not in removed)
         expected[i] = (len(words), len(removed), kept)
     assert sum(n for _, n, _ in expected.values()) > 30_000
-    got = without_repeats(documents(odd_texts)).collect()
+    got = without_repeats(documents(odd_texts), most=most).collect()
     assert {r.doc_id: tuple(r)[1:] for r in got} == expected
 
 
+def test_a_frequent_word_group_does_not_fill_a_bucket(documents):
+    # For many windows the smallest hash is that of "of the same", which every text has.
+    texts = [(i, " ".join(f"of the same {i}x{k}" for k in range(60))) for i in range(20)]
+    held = defaultdict(set)
+    for r in dealt_runs(documents(texts), most=50).collect():
+        words = dict(texts)[r.doc_id].split()
+        n = 1 if r.words[:1] in (b"", b" ") else len(r.words.split()) - 12
+        held[r.bucket] |= {tuple(words[r.start + k:r.start + k + 13]) for k in range(n)}
+    assert sum(map(len, held.values())) > 1000 and max(map(len, held.values())) <= 50
+
+
 def test_repeats_without_rows_or_ids(documents):
     text = "a b c d e f g h i j k l m n"
     assert without_repeats(documents([])).collect() == []
