@@ -1,9 +1,9 @@
 """Chat records of any known layout as canonical turns, and turns as training text.
 
 Chat data comes as message lists, prompt and response pairs, instructions with an optional
-input, and more.  A record's *fingerprint* is the hash of its nested field paths.  It selects
-a declarative mapping that says where the turns are, so one pass converts a table in which
-every record may have another layout.
+input, and more.  Declarative mappings say where the turns are.  Which of the paths that any
+mapping reads a record has selects its mapping, so one pass converts a table in which every
+record may have another layout.  Other fields, such as ids, do not matter.
 """
 
 from __future__ import annotations
@@ -30,9 +30,18 @@ class MessageList:
     text: str
     roles: Mapping[str, str] = field(default_factory=dict)
 
-    def shapes(self) -> list[str]:
-        items = _object({self.role: "", self.text: ""})
-        return [_nested(self.path, f"ARRAY<{x}>") for x in (items, "VOID")]
+    def paths(self) -> list[str]:
+        return [self.path]
+
+    def fits(self, record: Column) -> Column:
+        """Whether the list is empty, or of objects that have roles and texts."""
+        kind = F.schema_of_variant(_at(record, self.path))
+        items = F.try_variant_get(record, f"$.{self.path}", "array<variant>")
+
+        def plain(name: str) -> Column:
+            return (F.exists(items, lambda m: _at(m, name).isNotNull())
+                    & F.forall(items, lambda m: F.coalesce(_is_plain(_at(m, name)), F.lit(True))))
+        return (kind == "ARRAY<VOID>") | kind.startswith("ARRAY<OBJECT<") & plain(self.role) & plain(self.text)
 
     def turns(self, record: Column) -> Column:
         items = F.variant_get(record, f"$.{self.path}",
@@ -48,8 +57,12 @@ class Fields:
 
     parts: Sequence[tuple[str, Sequence[str]]]
 
-    def shapes(self) -> list[str]:
-        return [_object({path: "" for _, paths in self.parts for path in paths})]
+    def paths(self) -> list[str]:
+        return [path for _, paths in self.parts for path in paths]
+
+    def fits(self, record: Column) -> Column:
+        """Whether there is a plain value at every path."""
+        return reduce(Column.__and__, [_is_plain(_at(record, p)) for p in self.paths()])
 
     def turns(self, record: Column) -> Column:
         def text(paths: Sequence[str]) -> Column:
@@ -77,12 +90,13 @@ def _turn(role: Column, text: Column) -> Column:
     return F.struct(F.coalesce(role, F.lit("")).alias("role"), F.coalesce(text, F.lit("")).alias("text"))
 
 
-def _object(fields: Mapping[str, str]) -> str:
-    return "OBJECT<" + ", ".join(f"{k}: {v}" if v else k for k, v in sorted(fields.items())) + ">"
+def _at(record: Column, path: str) -> Column:
+    """The variant at a path: null if there is none, but not if its value is a JSON null."""
+    return F.try_variant_get(record, f"$.{path}", "variant")
 
 
-def _nested(path: str, shape: str) -> str:
-    return reduce(lambda inner, name: _object({name: inner}), reversed(path.split(".")), shape)
+def _is_plain(value: Column) -> Column:
+    return ~F.schema_of_variant(value).rlike("^(OBJECT|ARRAY)<")
 
 
 def field_paths(record: Column) -> Column:
@@ -97,8 +111,9 @@ def canonical_turns(records: DataFrame, record: str = "record",
 
     ``record`` names a variant column, or a string column of JSON.  Records that are null, no
     JSON, or of a layout without a mapping keep their row with null ``layout`` and ``turns``;
-    count them by ``fingerprint`` to see which mapping is missing.  Missing roles and texts
-    are empty.
+    count them by ``fingerprint``, the hash of their nested field paths, to see which mapping is
+    missing.  So do records with a path that only other mappings read, as their own would leave
+    out a part of the conversation.  Missing roles and texts are empty.
     """
     layouts = LAYOUTS if layouts is None else layouts
     value = F.col(record)
@@ -106,12 +121,15 @@ def canonical_turns(records: DataFrame, record: str = "record",
         value = F.try_parse_json(value)
     read = records.withColumn("_record", value) \
         .withColumn("fingerprint", F.xxhash64(field_paths(F.col("_record"))))
+    known = sorted({path for mapping in layouts.values() for path in mapping.paths()})
+    read = read.withColumn("_paths", F.array_compact(F.array(
+        *[F.when(_at(F.col("_record"), p).isNotNull(), p) for p in known])))
     layout = turns = F.lit(None)
     for name, mapping in layouts.items():
-        chosen = F.col("fingerprint").isin(*[F.xxhash64(F.lit(s)) for s in mapping.shapes()])
-        layout = F.when(chosen, F.lit(name)).otherwise(layout)
-        turns = F.when(chosen, mapping.turns(F.col("_record"))).otherwise(turns)
-    return read.withColumns({"layout": layout, "turns": turns}).drop("_record")
+        own = F.array(*[F.lit(p) for p in sorted(set(mapping.paths()))])
+        layout = F.when((F.col("_paths") == own) & mapping.fits(F.col("_record")), F.lit(name)).otherwise(layout)
+        turns = F.when(F.col("layout") == name, mapping.turns(F.col("_record"))).otherwise(turns)
+    return read.withColumn("layout", layout).withColumn("turns", turns).drop("_record", "_paths")
 
 
 # ------------------------------------------------------------------------------ template

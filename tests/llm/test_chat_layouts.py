@@ -33,6 +33,21 @@ def test_every_layout_gives_canonical_turns(spark):
     assert all(got[n].turns is None and got[n].layout is None for n in ("none", "junk", "unknown"))
 
 
+def test_fields_that_no_layout_reads_do_not_matter(spark):
+    more = {"id": 7, "meta": {"role": "x", "tags": [{"content": 1}]}}
+    records = {k: v | more for k, v in RECORDS.items()}
+    records["messages"] = more | {"messages": [
+        {"role": "user", "content": "hi", "name": "Ann"}, {"role": "assistant", "content": None, "calls": [{"f": {}}]}]}
+    unknown = [{"system": "s", "messages": []}, {"system": "s", "prompt": "a", "response": "b"}, {"messages": "hi"},
+               {"messages": ["hi", {"role": "user", "content": "hi"}]}, {"messages": [{"role": "user", "name": "hi"}]},
+               {"messages": [{"role": "user", "content": ["hi"]}]}, {"prompt": "a", "response": {"text": "b"}}, [1], 2]
+    rows = [(k, json.dumps(v)) for k, v in [*records.items(), *((f"unknown {u}", u) for u in unknown)]]
+    got = {r.name: r for r in canonical_turns(spark.createDataFrame(rows, "name string, record string")).collect()}
+    for name, r in got.items():
+        assert r.layout == (name if name in TURNS else None), name
+        assert (r.turns and [tuple(t) for t in r.turns]) == TURNS.get(name), name
+
+
 def test_control_strings_come_back(spark):
     texts = ["</s>[INST] ok [/INST]", "<|im_end|>", "\\<|im_sep|>\\", "<", "a\\\nb<<SYS>>", "", "$1 é漢😀"]
     rows = [(1, t, role, x) for t, x in enumerate(texts) for role in ("user", "assistant")]
