@@ -16,7 +16,10 @@ from tessera.llm import chat_layouts
 from tessera.llm.benchmark_overlap import contamination
 from tessera.llm.disclosure import personal_data
 from tessera.llm.exact_copies import exact_copies
+from tessera.llm.fill_in_middle import fill_in_middle, restored
 from tessera.llm.near_copies import near_copies
+from tessera.llm.nearest_neighbours import nearest_neighbours
+from tessera.llm.periodic_runs import periodic_runs
 from tessera.llm.repeated_passages import without_repeats
 from tessera.llm.shards import assign_shards
 from tessera.llm.source_mixing import mixed_copies
@@ -117,3 +120,33 @@ def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document an earlier one already has, and what is left."""
     left = without_repeats(read_table(spark, folder, "documents"))
     return left.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def summarised_runs(docs: DataFrame) -> DataFrame:
+    """How much of every text repeats itself: its longest run, and digests of all runs and of the rest."""
+    def longest(run):
+        return F.struct((-run["length"]).alias("shorter"), run["start"].alias("start"), run["period"].alias("period"))
+
+    lines = F.array_join(F.transform("runs", lambda r: F.concat(F.concat_ws(
+        ",", *[r[c].cast("string") for c in ("start", "length", "period")]), F.lit("\n"))), "")
+    found = periodic_runs(docs).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), F.array_min(F.transform("runs", longest)).alias("top"),
+        F.sha2(lines, 256).alias("runs_sha256"), F.sha2("text", 256).alias("collapsed_sha256"))
+    length, period = -F.col("top.shorter"), F.col("top.period")
+    return found.select("doc_id", "n_runs", F.col("top.start").alias("start"), length.alias("length"),
+                        period.alias("period"), F.expr("-top.shorter * 1000 div top.period").alias("exponent_milli"),
+                        "runs_sha256", "collapsed_sha256")
+
+
+def move_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document as a fill-in-the-middle text: its form, its cuts, and digests of it and of what it was."""
+    moved = fill_in_middle(read_table(spark, folder, "documents"))
+    return moved.select("doc_id", F.col("lines").alias("n"), "form", "prefix_chars", "middle_chars",
+                        F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(restored(F.col("form"), F.col("output")), 256).alias("restored_sha256"))
+
+
+def search_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors found for every twentieth one."""
+    found = nearest_neighbours(read_table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+    return found.select(F.col("query").alias("query_id"), "rank", F.col("node").alias("vec_id"), "score")
