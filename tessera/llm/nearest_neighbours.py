@@ -29,14 +29,12 @@ from tessera.llm.tables import stored
 LISTED = 48
 #: Rows compared with each other at the start.
 START_BLOCK = 4096
-#: Numbers that the vectors of one block hold at most.
-BLOCK_NUMBERS = 1 << 24
+#: Numbers that the vectors of one block hold at most, pairs that it compares, and least blocks.
+BLOCK_NUMBERS, BLOCK_PAIRS, BLOCKS = 1 << 24, 1 << 22, 12
 #: Descent ends when fewer than this share of all lists' places changed, or after so many rounds.
 SETTLED, MOST_ROUNDS = 0.25, 20
 #: Rows that a search keeps for each query, opens in each round, and its rounds.
 POOL, OPENED, SEARCH_ROUNDS = 256, 64, 3
-#: Queries searched in one block.
-QUERY_BLOCK = 256
 
 _EDGES = "node long, neighbour long, score float"
 
@@ -116,6 +114,15 @@ def _block(key: str, count: int, seed: int = 0) -> Column:
     return F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(count))
 
 
+def _block_count(owners: int, members: int, rows: int, width: int) -> int:
+    """Blocks for ``owners`` with so many ``members`` each, out of ``rows`` vectors.
+
+    A block never holds a vector twice, so a small table fits into any block.
+    """
+    pairs = owners * members
+    return math.ceil(max(BLOCKS, pairs / BLOCK_PAIRS, pairs * width / BLOCK_NUMBERS if rows * width > BLOCK_NUMBERS else 0))
+
+
 def _with_vectors(pairs: DataFrame, vectors: DataFrame, run: Callable[[pa.Table], pa.Table],
                   schema: str) -> DataFrame:
     """``run`` over each block of ``pairs`` (``block``, ``owner``, ``member``, ``flag``) with the
@@ -140,13 +147,13 @@ def _beside(rows: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _start(rows: pa.Table) -> pa.Table:
-    vectors = _matrix(rows["vector"]).astype(np.float32)
+    vectors = _matrix(rows["vector"]).astype(np.float32, copy=False)
     return _edge_table(*best_in_block(rows["node"].to_numpy(), vectors, LISTED))
 
 
 def _join(rows: pa.Table) -> pa.Table:
     owner, member, fresh = _beside(rows)
-    a, b, score = joined_neighbours(owner, member, fresh, _matrix(rows["vector"]).astype(np.float32),
+    a, b, score = joined_neighbours(owner, member, fresh, _matrix(rows["vector"]).astype(np.float32, copy=False),
                                     rows["bound"].to_numpy(), LISTED)
     ids = rows["member"].to_numpy()
     return _edge_table(ids[a], ids[b], score)
@@ -182,7 +189,7 @@ def neighbour_graph(vectors: DataFrame) -> DataFrame:
         vectors.select("node", F.col("node").alias("neighbour"), F.lit(0).cast("float").alias("score"))]
     fresh = [s.withColumn("fresh", F.lit(True)) for s in starts]
     edges = stored(_lists(fresh[0].unionByName(fresh[1]) if len(fresh) > 1 else fresh[0]), "neighbours")
-    joins = math.ceil(count * 2 * LISTED * (width or 1) / BLOCK_NUMBERS)
+    joins = _block_count(count, 2 * LISTED, count, width or 1)
     for _ in range(MOST_ROUNDS if blocks > 1 else 0):
         bounds = edges.groupBy("node").agg(F.min("score").alias("low"), F.count("*").alias("n")).select(
             "node", F.when(F.col("n") == LISTED, F.col("low")).otherwise(float("-inf")).cast("float").alias("bound"))
@@ -233,7 +240,8 @@ def search(graph: DataFrame, vectors: DataFrame, queries: DataFrame, most: int)
     links = stored(_both_ways(graph).select("owner", "member"), "neighbour-links")
     asked = queries.select(F.col("node").alias("query"))
     itself = asked.select("query", F.col("query").alias("node"), F.lit(True).alias("opened"))
-    blocks = max(1, math.ceil(queries.count() / QUERY_BLOCK))
+    rows, width = vectors.agg(F.count("*"), F.max(F.size("vector"))).first()
+    blocks = _block_count(queries.count(), POOL + OPENED * 2 * LISTED, rows, width or 1)
     found = asked.join(links, asked["query"] == links["owner"]).select(
         "query", F.col("member").alias("node"), F.lit(False).alias("opened"))
     for step in range(SEARCH_ROUNDS + 1):
