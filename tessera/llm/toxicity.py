@@ -237,9 +237,10 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
     """Train on at most ``sample`` labelled documents of each class, chosen by a hash.
 
     Reads ``doc_id`` and ``text`` of the documents, ``doc_id`` and ``toxic`` (0 or 1) of the
-    labels.  ``usable`` is a condition on ``doc_id`` that training documents must meet.
+    labels.  ``usable`` is a condition on ``doc_id`` that training documents must meet.  A document
+    with several labels is toxic if one says so.
     """
-    wanted = labels.select("doc_id", "toxic").filter("toxic IN (0, 1)").dropDuplicates(["doc_id"])
+    wanted = labels.select("doc_id", "toxic").filter("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     wanted = wanted if usable is None else wanted.filter(usable)
     counted = {r.toxic: r["count"] for r in wanted.groupBy("toxic").count().collect()}
     chosen = [wanted.filter(F.col("toxic") == c).orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample) for c in (0, 1)]
@@ -268,12 +269,13 @@ def train_toxicity(docs: DataFrame, labels: DataFrame, usable: Column | None = N
 
 def score_texts(docs: DataFrame, machine: Machine) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document, from its whole text alone."""
-    shared = docs.sparkSession.sparkContext.broadcast(machine)
+    # Plain values: executors need not have this package to read them.
+    shared = docs.sparkSession.sparkContext.broadcast((machine.weights, machine.slope, machine.offset))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"],
-                                "score": shared.value.scores([t.encode() for t in batch["text"]])})
+                                "score": Machine(*shared.value).scores([t.encode() for t in batch["text"]])})
 
     kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", text_of().alias("text")).mapInPandas(run, f"doc_id {kind}, score double")

@@ -47,3 +47,35 @@ def test_without_labels_every_score_is_the_share(spark, documents):
     docs = documents([(1, "a b c"), (2, None)])
     assert all(r.score < 0.5 for r in score_texts(docs, train_toxicity(docs, none)).collect())
     assert score_texts(documents([]), train_toxicity(documents([]), none)).collect() == []
+
+
+def test_scores_need_no_package_on_the_executors(tmp_path):
+    """A session of its own, whose workers start elsewhere and cannot import this library."""
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    root = Path(__file__).resolve().parents[2]
+    (tmp_path / "run.py").write_text(f"""
+import os, sys
+sys.path.insert(0, {str(root)!r})
+from pyspark.sql import SparkSession
+os.environ.pop("PYTHONPATH", None)
+spark = SparkSession.builder.master("local-cluster[1,1,1024]").config("spark.ui.enabled", "false").getOrCreate()
+def imports(_):
+    try:
+        import tessera
+        return [True]
+    except ImportError:
+        return [False]
+assert spark.sparkContext.parallelize([0], 1).flatMap(imports).collect() == [False]
+from tessera.llm.toxicity import score_texts, train
+import numpy as np
+machine = train([b"you rotten fool", b"a kind word"] * 9, np.array([1, 0] * 9), 0.5)
+docs = spark.createDataFrame([(1, "rotten fool"), (2, "kind")], "doc_id long, text string")
+scores = dict(score_texts(docs, machine).collect())
+assert scores[1] > scores[2], scores
+print("scored")
+""")
+    out = subprocess.run([sys.executable, "run.py"], cwd=tmp_path, capture_output=True, text=True, timeout=180, check=False)
+    assert "scored" in out.stdout, out.stderr[-2000:]
