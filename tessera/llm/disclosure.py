@@ -6,7 +6,8 @@ measured over the whole corpus: their pointwise mutual information, as a share o
 entity's own information content.  A term that occurs nowhere but beside the entity reveals
 all of it (1), one that is as common elsewhere reveals nothing (0).  This holds for entities of
 a single document too: a term found in few others leads to it, even if they met by chance.
-Terms above one threshold are generalised, above a higher one removed, wherever they occur.
+Terms above one threshold are generalised wherever they occur.  Above a higher one they are
+removed, but only if they met the entity in several documents: one meeting proves no tie.
 """
 
 from __future__ import annotations
@@ -70,7 +71,8 @@ def base_spans(text: str) -> list[tuple[str, int, int]]:
     """
     found = [("email", a, b) for a, b in _emails(text)] if "@" in text else []
     for m in _IP.finditer(text):
-        if "." in m[0] and all(len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in m[0].split(".")):
+        parts = [p.lstrip("0") or "0" for p in m[0].split(".")]
+        if len(parts) > 1 and all(len(p) <= 3 and int(p) <= 255 for p in parts):
             found.append(("ip", *m.span()))
     for m in _CARD.finditer(text):
         if m.end() - m.start() >= 16 and 16 <= len(d := _NO_DIGIT.sub("", m[0])) <= 19 and _passes_luhn(d):
@@ -164,10 +166,12 @@ def revealing_terms(docs: DataFrame, near: DataFrame) -> DataFrame:
     counts = (docs.select(text_of().alias("text")).mapInPandas(_term_counts(bitmap), "term long, docs long")
               .groupBy("term").agg(F.sum("docs").alias("term_docs")))
     content = F.log(F.lit(float(docs.count())) / F.col("entity_docs"))
-    return (links.join(counts, "term").filter(content > 0)
-            .groupBy("term").agg(F.max(1 + F.log(F.col("both") / F.col("term_docs")) / content).alias("disclosure"))
+    told = (links.join(counts, "term").filter(content > 0)
+            .withColumn("told", 1 + F.log(F.col("both") / F.col("term_docs")) / content))
+    return (told.groupBy("term").agg(F.max("told").alias("disclosure"),
+                                     F.bool_or((F.col("told") >= REMOVE) & (F.col("both") > 1)).alias("tied"))
             .filter(F.col("disclosure") >= GENERALISE)
-            .withColumn("kind", F.when(F.col("disclosure") >= REMOVE, "remove").otherwise("general")))
+            .select("term", "disclosure", F.when(F.col("tied"), "remove").otherwise("general").alias("kind")))
 
 
 def personal_data(docs: DataFrame) -> DataFrame:

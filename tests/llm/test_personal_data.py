@@ -38,6 +38,18 @@ def test_long_runs_take_linear_time():
     assert base_spans("1" * 300_000 + "a" * 300_000 + "+" * 10_000 + "@" * 10_000) == []
 
 
+def test_addresses_may_have_very_many_zeros():
+    zeros = "0" * 5000
+    assert base_spans(f"{zeros}.1.2.{zeros}7") == [("ip", 0, 10_006)] and base_spans(f"{zeros}.1.2.256") == []
+
+
+def test_one_meeting_generalises_a_term_and_does_not_remove_it(documents):
+    common = "river stone cloud paper green house"
+    rows = [(0, f"{common} Ulmar 192.0.2.7 {common}")] + [(i, f"{common} {common}") for i in range(1, 90)]
+    got = {r.doc_id: [s.kind for s in r.spans] for r in personal_data(documents(rows)).collect() if r.spans}
+    assert got == {0: ["ip", "general"]}
+
+
 def test_terms_that_only_stand_beside_an_entity_go(documents):
     rng = random.Random(2)
     words = ["river", "stone", "cloud", "paper", "green", "house", "ÉTÉ"]
