@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
 # YYYY-MM-DD, optionally followed by a space or T and hh:mm:ss[.fraction], optionally Z.
 TIME_TEXT = "^[0-9]{4}-[0-9]{2}-[0-9]{2}([ T][0-9]{2}:[0-9]{2}:[0-9]{2}([.][0-9]{1,9})?)?Z?$"
-NUMBER_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
+NUMBER_TEXT = "^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]{1,2})?$"
 
 # Encodings of decimals in change messages; each source table declares its own.
 BASE64, NUMBER = "base64", "number"
@@ -64,7 +64,7 @@ def decimal_sql(s: str, precision: int, scale: int, encoding: str = BASE64) -> s
 
     ``number`` is plain number text.  ``base64`` is a big-endian two's-complement unscaled
     integer; text with a point or a minus sign, which base64 never has, is a plain number
-    there too.  Sign bytes beyond 8 are dropped, and the rest is read as a signed 64-bit
+    there too (:func:`pointed_numbers` gives bare JSON numbers one).  Sign bytes beyond 8 are dropped, and the rest is read as a signed 64-bit
     integer, typed ``DECIMAL(19,0)`` so that dividing by ``10^scale`` keeps every digit (a
     wider operand would make Spark cut the quotient to 6 decimals).
     """
@@ -84,6 +84,16 @@ def decimal_sql(s: str, precision: int, scale: int, encoding: str = BASE64) -> s
             f"ELSE try_cast({unscaled} / {10 ** scale}BD AS {target}) END")
 
 
+def pointed_numbers(json: Column, fields: list[str]) -> Column:
+    """JSON text in which bare whole numbers of the named fields have a decimal point.
+
+    Once a payload is a map of texts, ``12`` and ``"12"`` look alike, but the first is a number
+    and the second may be base64.  Inside quoted text the quotes around a name are escaped, so
+    only real fields match.
+    """
+    return F.regexp_replace(json, rf'"({"|".join(fields)})"(\s*:\s*-?[0-9]+)(?=[\s,}}eE])', '"$1"$2.0')
+
+
 def value_sql(s: str, dtype: T.DataType, decimals: str = BASE64) -> str:
     """SQL decoding message text ``s`` to ``dtype``; NULL where the text does not decode."""
     if isinstance(dtype, T.StringType):

@@ -8,6 +8,7 @@ here and can be passed by keyword.
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Mapping
 from functools import reduce
 
@@ -18,10 +19,10 @@ from tessera.model import SNAPSHOT_TABLES
 from tessera.operators import changes as ch
 from tessera.operators.staging import STAGED_CHANGE_COLUMNS, ChangeInputs
 from tessera.operators.vault import DEFAULT_RECORD_SOURCE, ComputedVault
-from tessera.plans import cohort, history, marts, quality, transforms
+from tessera.plans import cohort, history, mart_updates, marts, mirror, quality, transforms
 from tessera.plans.vault_load import VaultStore, apply_changes, initial_load
 from tessera.session import apply_job_settings, new_work_dir
-from tessera.sources.publish import overwrite_partition, publish_full
+from tessera.sources.publish import publish_days, publish_full
 from tessera.sources.tables import read_change_events, read_snapshot
 from tessera.streaming.vault_stream import file_changes, start_vault_stream
 
@@ -29,11 +30,6 @@ from tessera.streaming.vault_stream import file_changes, start_vault_stream
 SNAPSHOT_TIME = "2025-04-01 00:00:00"
 # Default one-year report window of the cohort report.
 COHORT_START, COHORT_END = "2024-01-01", "2025-01-01"
-# The published warehouse mart, partitioned by shipment_date, and its key.
-WAREHOUSE_MART = "warehouse_delivery"
-WAREHOUSE_MART_KEY = ["shipment_date", "warehouse_code", "warehouse_name"]
-
-
 class _LazySnapshots(Mapping):
     """Snapshot tables of a folder, each read only when a job first asks for it."""
 
@@ -322,39 +318,76 @@ def source_vault_reconciliation(spark, folder) -> DataFrame:
 # ----------------------------------------------------------------------------- marts
 
 
-def purchase_analytics_refresh(spark, folder) -> DataFrame:
-    """Rebuild the purchase mart from the vault, check its key and publish it."""
+def mart_view(folder: str, mart: str) -> str:
+    """Default name of the view that publishes a mart: one for each folder of extracts."""
+    return f"{mart}_{hashlib.md5(folder.encode()).hexdigest()[:8]}"
+
+
+def purchase_analytics_refresh(spark, folder, view: str | None = None) -> DataFrame:
+    """Rebuild the purchase mart from the vault, check its key and publish it as ``view``."""
     mart = marts.purchase_analytics(computed_vault(spark, folder))
-    return publish_full(spark, mart, "purchase_analytics", new_work_dir(spark, "marts"),
-                        key=["purchase_date", "product_sku"])
+    return publish_full(spark, mart, view or mart_view(folder, "purchase_analytics"), new_work_dir(spark, "marts"),
+                        key=marts.PURCHASE_KEY, day="purchase_date")
 
 
-def warehouse_delivery_refresh(spark, folder) -> DataFrame:
-    """Rebuild the warehouse delivery mart from the vault, check its key and publish it."""
+def warehouse_delivery_refresh(spark, folder, view: str | None = None) -> DataFrame:
+    """Rebuild the warehouse delivery mart from the vault, check its key and publish it as ``view``."""
     mart = marts.warehouse_delivery(computed_vault(spark, folder))
-    return publish_full(spark, mart, WAREHOUSE_MART, new_work_dir(spark, "marts"),
-                        key=WAREHOUSE_MART_KEY, partition_by=["shipment_date"]
-                        ).select(*marts.WAREHOUSE_COLUMNS)
+    return publish_full(spark, mart, view or mart_view(folder, "warehouse_delivery"), new_work_dir(spark, "marts"),
+                        key=marts.WAREHOUSE_KEY, day="shipment_date")
 
 
 def warehouse_delivery_unweighted(spark, folder) -> DataFrame:
     return marts.warehouse_delivery(computed_vault(spark, folder), weighted=False)
 
 
-def warehouse_delivery_day_refresh(spark, folder, day: str = "2025-03-27") -> DataFrame:
+def warehouse_delivery_day_refresh(spark, folder, day: str = "2025-03-27", view: str | None = None) -> DataFrame:
     """Replace one business day of the published warehouse mart and return that day's rows.
 
-    Only ``day`` is computed, and only its partition is overwritten (emptied when the day has
-    no rows), so reruns add no duplicates.  Without a published mart the day becomes its first.
+    Only ``day`` is computed, and only its rows are replaced (removed when the day has none), so
+    reruns add no duplicates.  Without a published mart the day becomes its first.
     """
-    rows = marts.warehouse_delivery(computed_vault(spark, folder), day=day)
-    if spark.catalog.tableExists(WAREHOUSE_MART):
-        overwrite_partition(spark, rows, WAREHOUSE_MART, "shipment_date", day)
+    view = view or mart_view(folder, "warehouse_delivery")
+    days = spark.sql("SELECT CAST(:day AS DATE) AS day", {"day": day})
+    rows = marts.warehouse_delivery(computed_vault(spark, folder), days=days)
+    if spark.catalog.tableExists(view):
+        mart = publish_days(spark, rows, view, days, key=marts.WAREHOUSE_KEY)
     else:
-        publish_full(spark, rows, WAREHOUSE_MART, new_work_dir(spark, "marts"),
-                     key=WAREHOUSE_MART_KEY, partition_by=["shipment_date"])
-    return (spark.table(WAREHOUSE_MART).filter(F.col("shipment_date") == F.lit(day).cast("date"))
-            .select(*marts.WAREHOUSE_COLUMNS))
+        mart = publish_full(spark, rows, view, new_work_dir(spark, "marts"), key=marts.WAREHOUSE_KEY, day="shipment_date")
+    return mart.filter(F.col("shipment_date") == F.lit(day).cast("date"))
+
+
+def marts_incremental_update(spark, folder, snapshot_time: str = SNAPSHOT_TIME) -> DataFrame:
+    """Load the change stream into the stored vault, bring both marts up to date from it, and
+    return every mart row that changed."""
+    store = new_store(spark)
+    initial_load(store, _snapshots(spark, folder), snapshot_time)
+    published = mart_updates.publish_marts(store, f"{store.location}/marts", store.database)
+    apply_changes(store, read_change_events(spark, folder), 1, snapshot_time)
+    return mart_updates.update_marts(store, published, 1)
+
+
+# ----------------------------------------------------------------------------- upkeep
+
+
+def vault_compaction(spark, folder, snapshot_time: str = SNAPSHOT_TIME) -> DataFrame:
+    """Merge the batches of every stored vault table; its rows and a sum of their keys afterwards.
+
+    The change stream is loaded as two batches first.
+    """
+    store = new_store(spark)
+    initial_load(store, _snapshots(spark, folder), snapshot_time)
+    events = read_change_events(spark, folder)
+    for batch in (1, 2):
+        apply_changes(store, events.filter(F.col("offset") % 2 == batch - 1), batch, snapshot_time)
+    store.compact()
+    return store.key_sums()
+
+
+def service_tables_mirror(spark, folder, snapshot_time: str = SNAPSHOT_TIME) -> DataFrame:
+    """Write current copies of all service tables, and return the rows that the stream touched."""
+    return mirror.mirror_tables(spark, _snapshots(spark, folder), read_change_events(spark, folder),
+                                snapshot_time, new_work_dir(spark, "mirror"))
 
 
 # ----------------------------------------------------------------------------- transforms

@@ -211,6 +211,15 @@ TABLES: dict[str, SourceTable] = {
     ]
 }
 
+# What the services put into omitted columns, the same in all tables that have the column.
+# ``NOW`` is the time of the insert.
+NOW = "now"
+DEFAULTS = {
+    "is_current": "true", "is_active": "true", "is_default": "false", "customer_notified": "false",
+    "discount_amount": "0", "package_count": "1", "currency": "'USD'",
+    "created_at": NOW, "updated_at": NOW, "changed_at": NOW,
+}
+
 SNAPSHOT_TABLES = [t for t in TABLES.values() if t.snapshot_file]
 
 

@@ -12,8 +12,11 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from tessera.functions.decode import decode_value, instant_to_ntz, millis_to_ntz, value_sql
+from tessera.functions.decode import (
+    BASE64, decode_value, instant_to_ntz, millis_to_ntz, pointed_numbers, value_sql,
+)
 from tessera.functions.keys import non_empty
 from tessera.model import SOURCE_DB_TO_SYSTEM, TABLES, SourceTable
 
@@ -31,6 +34,10 @@ MISSING_KEY = "missing_key"
 # (create, snapshot read, unknown codes) insert.
 INSERT, VERSION, NONE = "insert", "version", "none"
 
+# Columns whose quoted text may be base64 while bare numbers are plain.
+ENCODED_DECIMALS = sorted({f.name for t in TABLES.values() if t.decimals == BASE64
+                           for f in t.schema.fields if isinstance(f.dataType, T.DecimalType)})
+
 CAPTURED_TOPICS = sorted(t.topic for t in TABLES.values())
 
 
@@ -72,7 +79,7 @@ def parse_changes(events: DataFrame, dedupe: bool = True) -> DataFrame:
         events = events.dropDuplicates(MESSAGE_KEY)
     # The parser stops after the first object; as the only item of a list, an object with more
     # text behind it is an error.
-    items = F.from_json(F.concat(F.lit("["), F.col("value"), F.lit("]")), f"array<{_MAP}>",
+    items = F.from_json(F.concat(F.lit("["), pointed_numbers(F.col("value"), ENCODED_DECIMALS), F.lit("]")), f"array<{_MAP}>",
                         {"allowSingleQuotes": "false"})
     msg = F.when(F.size(items) == 1, F.get(items, F.lit(0)))
     df = events.withColumn("_m", msg)

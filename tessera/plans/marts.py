@@ -14,38 +14,42 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import mart_id
 from tessera.operators.vault import current
 
-WAREHOUSE_COLUMNS = [
-    "shipment_date", "warehouse_code", "warehouse_id", "warehouse_name", "order_count",
-    "total_shipment_qty", "avg_processing_time_min", "delayed_orders_count",
-    "unique_customers_count",
-]
+PURCHASE_KEY = ["purchase_date", "product_sku"]
+WAREHOUSE_KEY = ["shipment_date", "warehouse_code", "warehouse_name"]
 
 
-def purchase_analytics(vault) -> DataFrame:
-    """Quantity, amount and mean unit price per purchase day and SKU.
+def on_days(rows: DataFrame, column: str, days: DataFrame | None) -> DataFrame:
+    """``rows`` whose date is in ``days`` (one column; NULL is a day too), or all without it."""
+    if days is None:
+        return rows
+    return rows.join(days.toDF("_day"), F.col(column).eqNullSafe(F.col("_day")), "left_semi")
+
+
+def purchase_lines(vault) -> DataFrame:
+    """Current order lines with the day they count for: the first known of order date, line
+    creation time and line load time."""
+    items = current(vault.table("sat_order_item_details")).withColumnRenamed("load_date", "item_load_date")
+    orders = current(vault.table("sat_order_details")).select("hub_order_key", "order_date")
+    return (vault.table("link_order_item").select("link_order_item_key", "hub_order_key", "hub_product_key")
+            .join(items, "link_order_item_key").join(orders, "hub_order_key", "left")
+            .withColumn("purchase_date", F.to_date(F.coalesce("order_date", "created_at", "item_load_date"))))
+
+
+def purchase_analytics(vault, days: DataFrame | None = None) -> DataFrame:
+    """Quantity, amount and mean unit price per purchase day and SKU, for ``days`` if given.
 
     Lines are order-item links with a current item version and a product hub; current
     product and order details are attached when present.  The purchase day is the first
     known of order date, line creation time and line load time.
     """
     lines = (
-        vault.table("link_order_item")
-        .select("link_order_item_key", "hub_order_key", "hub_product_key")
-        .join(current(vault.table("sat_order_item_details")).select(
-            "link_order_item_key", "quantity", "unit_price", "total_price",
-            "product_name_snapshot", "product_category_snapshot", "product_brand_snapshot",
-            "created_at", F.col("load_date").alias("item_load_date")),
-            "link_order_item_key")
-        .join(vault.table("hub_product").select("hub_product_key", "product_sku"),
-              "hub_product_key")
+        on_days(purchase_lines(vault).filter(F.col("purchase_date").isNotNull()), "purchase_date", days)
+        .join(vault.table("hub_product").select("hub_product_key", "product_sku"), "hub_product_key")
         .join(current(vault.table("sat_product_details"))
               .select("hub_product_key", "product_name", "category", "brand"),
               "hub_product_key", "left")
-        .join(current(vault.table("sat_order_details")).select("hub_order_key", "order_date"),
-              "hub_order_key", "left")
     )
-    day = F.to_date(F.coalesce("order_date", "created_at", "item_load_date"))
-    g = (lines.withColumn("purchase_date", day).filter(F.col("purchase_date").isNotNull())
+    g = (lines
          .groupBy("purchase_date", "product_sku").agg(
              F.max(F.coalesce("product_name", "product_name_snapshot", "product_sku"))
              .alias("product_name"),
@@ -77,7 +81,7 @@ def _micros(start: Column, end: Column) -> Column:
     return F.timestamp_diff("MICROSECOND", start, end)
 
 
-def warehouse_delivery(vault, weighted: bool = True, day: str | None = None) -> DataFrame:
+def warehouse_delivery(vault, weighted: bool = True, days: DataFrame | None = None) -> DataFrame:
     """Orders, units, handling minutes, late shipments and customers per shipment day and
     warehouse.
 
@@ -86,12 +90,11 @@ def warehouse_delivery(vault, weighted: bool = True, day: str | None = None) ->
     order is reduced to (item rows, quantity) and (user rows) first; a shipment's weight in
     the mean is then the number of rows the join would have produced for it, and its units
     are counted once per user row, exactly as the join counts them.  With ``weighted``
-    false, each shipment counts once in the mean.  With ``day``, only that shipment day is
-    computed.
+    false, each shipment counts once in the mean.  With ``days`` (one date column), only these
+    shipment days are computed.
     """
-    details = current(vault.table("sat_shipment_details"))
-    if day is not None:
-        details = details.filter(F.to_date("created_date") == F.lit(day).cast("date"))
+    details = on_days(current(vault.table("sat_shipment_details"))
+                      .withColumn("shipment_date", F.to_date("created_date")), "shipment_date", days)
     ship = (vault.table("hub_shipment").select("hub_shipment_key")
             .join(details.select(
                 "hub_shipment_key", "created_date", "dispatched_date",

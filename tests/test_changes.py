@@ -127,3 +127,14 @@ def test_only_whole_json_objects_and_real_times_count(spark):
     rows = sorted(ch.parse_changes(events).select("offset", "reason", "load_date").collect())
     assert [r.reason for r in rows] == ["bad_json"] * 3 + [None]
     assert rows[3].load_date == datetime(2024, 1, 15, 14)
+
+
+def test_bare_numbers_are_amounts_and_quoted_text_is_base64(spark):
+    topic = "postgres-master-order.public.orders"
+    amounts = ["0", "5", "12", "100", "10000", "-7", "12.5", "1e3", "1234567890123", '"BBo="', '"/w=="', '"AAAA"', "null"]
+    values = [f'{{"order_external_id": "o", "notes": "\\"subtotal\\": 3", "subtotal": {a} ,"total_amount":{a}}}' for a in amounts]
+    values += [f'{{"op": "u", "before": null, "after": {v}}}' for v in values]
+    rows = ch.order_changes_typed(_events(spark, [(topic, 0, i, v) for i, v in enumerate(values)])).orderBy("offset").collect()
+    expected = [0, 5, 12, 100, 10000, -7, 12.5, 1000, 1234567890123, 10.5, -0.01, 0, None] * 2
+    assert [None if r.subtotal is None else float(r.subtotal) for r in rows] == expected
+    assert [r.total_amount for r in rows] == [r.subtotal for r in rows]

@@ -70,9 +70,9 @@ def test_warehouse_mart_weighted_and_unweighted(spark):
         None, 1768620816, 0, 0, None, 0, 0)
     plain = {r.warehouse_name: r for r in marts.warehouse_delivery(vault, weighted=False).collect()}
     assert abs(plain["Main"].avg_processing_time_min - 90.0) < 1e-9
-    assert sorted(map(str, marts.warehouse_delivery(vault, day="2024-01-10").collect())) == sorted(
+    assert sorted(map(str, marts.warehouse_delivery(vault, days=spark.sql("SELECT DATE'2024-01-10'")).collect())) == sorted(
         map(str, weighted.values()))
-    assert marts.warehouse_delivery(vault, day="2024-01-11").count() == 0
+    assert marts.warehouse_delivery(vault, days=spark.sql("SELECT DATE'2024-01-11'")).count() == 0
 
 
 COHORT_ORDERS = [
