@@ -15,11 +15,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.model import SNAPSHOT_TABLES
+from tessera.model import SNAPSHOT_TABLES, TABLES
 from tessera.operators import changes as ch
 from tessera.operators.staging import STAGED_CHANGE_COLUMNS, ChangeInputs
 from tessera.operators.vault import DEFAULT_RECORD_SOURCE, ComputedVault
-from tessera.plans import cohort, history, mart_updates, marts, mirror, quality, transforms
+from tessera.plans import (
+    cohort, comparison, history, limits, mart_updates, marts, mirror, quality, timelines, transforms,
+)
 from tessera.plans.vault_load import VaultStore, apply_changes, initial_load
 from tessera.session import apply_job_settings, new_work_dir
 from tessera.sources.publish import publish_days, publish_full
@@ -315,6 +317,29 @@ def source_vault_reconciliation(spark, folder) -> DataFrame:
                                                computed_vault(spark, folder))
 
 
+def order_line_timeline(spark, folder) -> DataFrame:
+    return timelines.order_line_timeline(computed_vault(spark, folder))
+
+
+def status_duration_report(spark, folder) -> DataFrame:
+    return timelines.status_duration_report(computed_vault(spark, folder))
+
+
+def service_vault_comparison(spark, folder, snapshot_time: str = SNAPSHOT_TIME) -> DataFrame:
+    """Differences between the services' current tables and the vault, for every table and attribute."""
+    root = new_work_dir(spark, "comparison")
+    mirror.mirror_tables(spark, _snapshots(spark, folder), read_change_events(spark, folder), snapshot_time, root)
+    services = {n: spark.read.schema(t.schema).parquet(f"{root}/{n}") for n, t in TABLES.items()}
+    expected = ComputedVault(spark, ChangeInputs(services, None, snapshot_time))
+    return comparison.vault_differences(expected, computed_vault(spark, folder), f"{root}/_differences")
+
+
+def declared_limit_check(spark, folder) -> DataFrame:
+    """Values too long, too large or unreadable for their column; their records go to a quarantine."""
+    changes = ch.parse_changes(read_change_events(spark, folder)).checkpoint()
+    return limits.declared_limit_check(spark, _snapshots(spark, folder), changes, new_work_dir(spark, "over-limits"))
+
+
 # ----------------------------------------------------------------------------- marts
 
 
