@@ -2,8 +2,9 @@
 
 Chat data comes as message lists, prompt and response pairs, instructions with an optional
 input, and more.  Declarative mappings say where the turns are.  Which of the paths that any
-mapping reads a record has selects its mapping, so one pass converts a table in which every
-record may have another layout.  Other fields, such as ids, do not matter.
+mapping reads a record has are hashed, and the hash is looked up in one map of all mappings, so
+one pass converts a table in which every record may have another layout.  Other fields, such as
+ids, do not matter.
 """
 
 from __future__ import annotations
@@ -124,12 +125,19 @@ def canonical_turns(records: DataFrame, record: str = "record",
     known = sorted({path for mapping in layouts.values() for path in mapping.paths()})
     read = read.withColumn("_paths", F.array_compact(F.array(
         *[F.when(_at(F.col("_record"), p).isNotNull(), p) for p in known])))
+    # Mappings of the same paths, such as lists with other field names, share an entry.
+    shapes: dict[tuple[str, ...], list[str]] = {}
+    for name, mapping in layouts.items():
+        shapes.setdefault(tuple(sorted(set(mapping.paths()))), []).append(name)
+    by_hash = F.create_map(*[c for paths, names in shapes.items() for c in (
+        F.xxhash64(F.array(*map(F.lit, paths))), F.array(*map(F.lit, names)))])
+    read = read.withColumn("_mappings", F.try_element_at(by_hash, F.xxhash64("_paths")))
     layout = turns = F.lit(None)
     for name, mapping in layouts.items():
-        own = F.array(*[F.lit(p) for p in sorted(set(mapping.paths()))])
-        layout = F.when((F.col("_paths") == own) & mapping.fits(F.col("_record")), F.lit(name)).otherwise(layout)
+        fits = F.array_contains("_mappings", name) & mapping.fits(F.col("_record"))
+        layout = F.when(fits, F.lit(name)).otherwise(layout)
         turns = F.when(F.col("layout") == name, mapping.turns(F.col("_record"))).otherwise(turns)
-    return read.withColumn("layout", layout).withColumn("turns", turns).drop("_record", "_paths")
+    return read.withColumn("layout", layout).withColumn("turns", turns).drop("_record", "_paths", "_mappings")
 
 
 # ------------------------------------------------------------------------------ template

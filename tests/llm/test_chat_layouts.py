@@ -2,7 +2,9 @@ import json
 
 from pyspark.sql import functions as F
 
-from tessera.llm.chat_layouts import canonical_turns, conversation_records, format_chat, read_formatted
+from tessera.llm.chat_layouts import (
+    MessageList, canonical_turns, conversation_records, format_chat, read_formatted,
+)
 
 # Chat turns and control strings below are made up for the tests.
 RECORDS = {
@@ -60,3 +62,12 @@ def test_control_strings_come_back(spark):
     assert got[1].formatted.count("<|im_end|>") == 2 * len(texts) and "[INST]" not in got[1].formatted
     assert [tuple(t) for t in got[2].read_turns] == [("", ""), ("assistant", "last")]
     assert [tuple(t) for t in got[3].read_turns] == [("user\n<|im_end|>", "q")]
+
+
+def test_mappings_of_the_same_paths_and_an_empty_table(spark):
+    layouts = {"plain": MessageList("log", "role", "content"), "short": MessageList("log", "r", "c", {"u": "user"})}
+    rows = [("short", '{"log": [{"r": "u", "c": "hi"}]}'), ("plain", '{"log": [{"role": "user", "content": "hi"}], "x": 1}')]
+    records = spark.createDataFrame(rows, "name string, record string")
+    for r in canonical_turns(records, layouts=layouts).collect():
+        assert r.layout == r.name and [tuple(t) for t in r.turns] == [("user", "hi")]
+    assert read_formatted(format_chat(canonical_turns(records.limit(0)))).collect() == []
