@@ -133,12 +133,21 @@ def captured_table_filter(spark, folder) -> DataFrame:
     return ch.captured(read_change_events(spark, folder))
 
 
+def _stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` written to a table of its own in the shared folder, and read back."""
+    path = new_work_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def change_normalise(spark, folder) -> DataFrame:
-    return ch.normalise(read_change_events(spark, folder))
+    """Accepted changes, stored for all who load them."""
+    return _stored(ch.normalise(read_change_events(spark, folder)), "changes")
 
 
 def change_rejects(spark, folder) -> DataFrame:
-    return ch.rejects(read_change_events(spark, folder))
+    """Messages that are not accepted, stored as a quarantine with their reasons."""
+    return _stored(ch.rejects(read_change_events(spark, folder)), "change-rejects")
 
 
 def order_changes_typed(spark, folder) -> DataFrame:

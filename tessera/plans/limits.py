@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.decode import NUMBER_TEXT, value_sql
+from tessera.functions.decode import BASE64, NUMBER, NUMBER_TEXT, value_sql
 from tessera.model import EVENT_SATELLITES, TABLES, VERSIONED_SATELLITES, SourceTable
 from tessera.operators.changes import NONE
 
@@ -28,6 +28,7 @@ TEXT_LIMITS = {
     100: ["country", "region", "city", "warehouse_type", "pickup_point_type"],
 }
 UNLIMITED = ["notes", "delivery_notes", "user_agent", "ip_address"]
+_BASE64_TEXT = "^([A-Za-z0-9+/]{4})*([A-Za-z0-9+/]{4}|[A-Za-z0-9+/]{3}=|[A-Za-z0-9+/]{2}==)$"
 _LIMIT_OF = {c: n for n, columns in TEXT_LIMITS.items() for c in columns}
 
 
@@ -51,10 +52,9 @@ def _faults(table: SourceTable, texts: bool) -> Column:
         else:
             reason = f"'{UNDECODABLE}'"
             if isinstance(dtype, T.DecimalType):
-                wide = value_sql(source, T.DecimalType(38, dtype.scale), table.decimals)
-                large = (f"({wide}) IS NOT NULL OR {source} RLIKE '[-.]' AND {source} RLIKE '{NUMBER_TEXT}' "
-                         f"OR {source} RLIKE '^([A-Za-z0-9+/]{{4}})*[A-Za-z0-9+/=]{{4}}$' "
-                         f"AND length(try_to_binary({source}, 'base64')) > 8")
+                # Loose text can pass for base64 of a huge number; only well-formed base64 counts as one.
+                large = (f"{source} RLIKE '{NUMBER_TEXT}' AND ({table.decimals == NUMBER} OR {source} RLIKE '[-.]') "
+                         f"OR {table.decimals == BASE64} AND {source} RLIKE '{_BASE64_TEXT}'")
                 reason = f"IF({large}, '{TOO_LARGE}', {reason})"
             elif isinstance(dtype, T.IntegerType):
                 reason = f"IF({source} RLIKE '^[+-]?[0-9]+$', '{TOO_LARGE}', {reason})"

@@ -99,8 +99,9 @@ def quarantine(snapshots: dict[str, DataFrame]) -> DataFrame:
 
 def ingest_snapshots(spark: SparkSession, snapshots: dict[str, DataFrame], root: str,
                      parallelism: int = 8) -> DataFrame:
-    """Write each table's valid rows to ``<root>/typed/<table>`` and the violations of all
-    tables to ``<root>/quarantine``; return the quarantine.  Bad rows never fail the job.
+    """Write each table's valid rows to ``<root>/typed/<table>`` and the others whole to
+    ``<root>/quarantine``, as JSON with the rules they break.  Returns a row for each rule that a
+    row breaks.  Bad rows never fail the job.
 
     Each table is read once: its rows are flagged and written partitioned by validity,
     and both outputs are read back from that one write.  Tables are independent and are
@@ -116,14 +117,14 @@ def ingest_snapshots(spark: SparkSession, snapshots: dict[str, DataFrame], root:
         (staged.filter(F.col("_valid") == 1).drop("_rules", "_valid")
          .write.mode("overwrite").parquet(f"{root}/typed/{t.snapshot_file}"))
         return staged.filter(F.col("_valid") == 0).select(
-            F.lit(t.snapshot_file).alias("table_name"),
-            F.col(t.row_id).cast("long").alias("row_id"), F.explode("_rules").alias("rule"))
+            F.lit(t.snapshot_file).alias("table_name"), F.col(t.row_id).cast("long").alias("row_id"),
+            F.to_json(F.struct(*t.columns)).alias("record"), F.col("_rules").alias("rules"))
 
     tables = [t for t in SNAPSHOT_TABLES if t.name in snapshots]
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         bad_parts = list(pool.map(ingest, tables))
     reduce(DataFrame.unionByName, bad_parts).write.mode("overwrite").parquet(f"{root}/quarantine")
-    return spark.read.parquet(f"{root}/quarantine")
+    return spark.read.parquet(f"{root}/quarantine").select("table_name", "row_id", F.explode("rules").alias("rule"))
 
 
 # ----------------------------------------------------------------------------- keys

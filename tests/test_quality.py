@@ -1,5 +1,6 @@
 """Constraint checks on small made-up rows, and the ingest split on real extracts."""
 
+import json
 import os
 import tempfile
 from datetime import datetime
@@ -65,6 +66,9 @@ def test_ingest_splits_every_row(spark, data_dir):
                     F.lit("shipments").alias("table_name"),
                     F.col("shipment_id").alias("row_id"), F.lit("destination").alias("rule"))))
     assert sorted(quarantined.collect()) == sorted(expected.collect())
+    kept = spark.read.parquet(f"{root}/quarantine")
+    assert kept.count() == quarantined.select("table_name", "row_id").distinct().count()
+    assert all(json.loads(r.record)["order_id"] == r.row_id for r in kept.filter("table_name = 'shop_orders'").collect())
     for t in SNAPSHOT_TABLES:
         valid = spark.read.parquet(f"{root}/typed/{t.snapshot_file}")
         bad = quarantined.filter(F.col("table_name") == t.snapshot_file).select("row_id").distinct().count()
