@@ -7,9 +7,11 @@ inverted lists of its rarest values: any such pair still meets in one of them, w
 of common passages generate nothing.  Inside a list, the sketches of a union estimate the
 overlap, and links are confirmed on the full sets.
 
-In a family of thousands of near copies nearly all pairs are similar.  Lists therefore first
-give a spanning forest of their likely links, which is linear in their length.  Once these
-are confirmed, only pairs that they left in different components are looked at again.
+In a family of thousands of near copies nearly all pairs are similar.  Lists therefore give
+a spanning forest of their links, which is linear in their length.  The first pass goes by
+estimates, and its links are confirmed afterwards.  Where it left documents of one list in
+different components, a second pass compares their full sets inside the list, so that pairs
+just below the limit are refuted where they meet and never written.
 """
 
 from __future__ import annotations
@@ -17,6 +19,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import cached_property
 from itertools import chain
 
 import numpy as np
@@ -38,6 +41,8 @@ MISS = 1e-6
 #: Rows of an inverted list compared in one go; longer lists are cut into blocks of this
 #: size and every two blocks meet.
 BLOCK = 4096
+#: Shingles of a block whose full sets are compared (32 MB).
+BLOCK_SHINGLES = 1 << 22
 
 
 def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
@@ -81,11 +86,15 @@ def _full_sets(width: int):
             yield pd.DataFrame({
                 "doc": batch["doc_id"], "size": [len(s) for s in sets],
                 "full": [s.tobytes() for s in sets],
-                # Half of each hash is enough for an estimate.
-                "head": [(s[:ESTIMATE] >> np.uint64(32)).astype(np.uint32).tobytes() for s in sets]})
+                "head": [_head(s).tobytes() for s in sets]})
     return run
 
 
+def _head(shingles: np.ndarray) -> np.ndarray:
+    """The sketch that estimates overlaps; half of each hash is enough for that."""
+    return (shingles[:ESTIMATE] >> np.uint64(32)).astype(np.uint32)
+
+
 class _Heads:
     """Sketches of the documents of one list, as rows of a table filled up at the end."""
 
@@ -115,35 +124,63 @@ class _Heads:
         return shared / np.maximum(held + seen.sum(axis=1) - shared, 1), exact
 
 
-def _list_links(ids: np.ndarray, sizes: np.ndarray, heads: np.ndarray, parts: np.ndarray,
-                similarity: float, all_pairs: bool) -> list[tuple]:
-    """Likely links between the documents of one inverted list that lie in different parts."""
+class _FullSets:
+    """Full sets of the documents of one list, their shingles numbered from 0."""
+
+    def __init__(self, sets: list[np.ndarray]):
+        self.sets = sets
+
+    @cached_property
+    def numbered(self) -> list[np.ndarray]:
+        shingles, numbers = np.unique(np.concatenate(self.sets), return_inverse=True)
+        self.marked = np.zeros(len(shingles), bool)
+        return np.split(numbers.astype(np.int32), np.cumsum([len(s) for s in self.sets])[:-1])
+
+    def linked(self, i: int, others: np.ndarray, percent: int) -> np.ndarray:
+        """Those of ``others`` that share at least ``percent`` % of the union with one document."""
+        one = self.numbered[i]
+        self.marked[one] = True
+        both = np.array([np.count_nonzero(self.marked[self.numbered[j]]) for j in others], np.int64)
+        self.marked[one] = False
+        union = np.array([len(self.sets[j]) for j in others], np.int64) + len(one) - both
+        return others[100 * both >= percent * union]
+
+
+def _list_links(ids: np.ndarray, sizes: np.ndarray, sets: np.ndarray, parts: np.ndarray,
+                percent: int, full: bool) -> list[tuple]:
+    """A forest of links between the documents of one inverted list that lie in different parts.
+
+    ``sets`` holds the heads of their sets, which give likely links, or the ``full`` sets,
+    which give true ones.
+    """
     ids, first = np.unique(ids, return_index=True)
-    sizes, parts, found = sizes[first], parts[first].copy(), []
+    sizes, parts, found, similarity = sizes[first], parts[first].copy(), [], percent / 100
     if len(ids) < 2 or (parts == parts[0]).all():
         return found
-    sketches = _Heads([np.frombuffer(heads[i], np.uint32) for i in first], sizes)
+    if full:
+        whole = _FullSets([np.frombuffer(sets[i], np.uint64) for i in first])
+        heads = [_head(s) for s in whole.sets]
+    else:
+        heads = [np.frombuffer(sets[i], np.uint32) for i in first]
+    sketches = _Heads(heads, sizes)
     noise = 4.8 * math.sqrt(similarity * (1 - similarity) / ESTIMATE)
     for i in range(len(ids)):
         # The smallest document first: in a family it links most others at once.
         others = (parts != parts[i]) & (sizes >= similarity * sizes[i]) & (sizes * similarity <= sizes[i])
-        if all_pairs:
-            others[:i] = False
         others = np.flatnonzero(others)
         if not len(others):
             continue
         overlap, exact = sketches.overlap(i, others)
         likely = np.flatnonzero(overlap >= np.where(exact, similarity - 1e-9, similarity - noise))
-        for k in likely[np.argsort(-overlap[likely], kind="stable")]:
-            j = others[k]
-            if all_pairs or parts[j] != parts[i]:
+        likely = others[likely[np.argsort(-overlap[likely], kind="stable")]]
+        for j in whole.linked(i, likely, percent) if full and len(likely) else likely:
+            if parts[j] != parts[i]:
                 found.append((min(ids[i], ids[j]), max(ids[i], ids[j])))
-                if not all_pairs:
-                    parts[parts == parts[j]] = parts[i]
+                parts[parts == parts[j]] = parts[i]
     return found
 
 
-def _links_of_lists(similarity: float, all_pairs: bool):
+def _links_of_lists(percent: int, full: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
         for batch in chain(batches, [None]):
@@ -154,9 +191,9 @@ def _links_of_lists(similarity: float, all_pairs: bool):
             value, blocks = held["value"].to_numpy(), held["blocks"].to_numpy()
             starts = np.flatnonzero((value[1:] != value[:-1]) | (blocks[1:] != blocks[:-1])) + 1
             ends = [*starts.tolist()] if batch is not None else [*starts.tolist(), len(held)]
-            columns, found = [held[c].to_numpy() for c in ("doc", "size", "head", "part")], []
+            columns, found = [held[c].to_numpy() for c in ("doc", "size", "set", "part")], []
             for a, b in zip([0, *ends], ends, strict=False):
-                found += _list_links(*[c[a:b] for c in columns], similarity, all_pairs)
+                found += _list_links(*[c[a:b] for c in columns], percent, full)
             held = held[ends[-1]:] if ends else held
             # A pair often meets in several lists.
             yield pd.DataFrame(sorted(set(found)), columns=["a", "b"])
@@ -205,7 +242,7 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
         values.join(shared, "value")
         .withColumn("rank", F.row_number().over(rarest_first) + F.col("held")
                     - F.count("*").over(Window.partitionBy("doc")))
-        .filter(F.col("rank") <= F.col("held") - needed + 1).select("value", "n", "doc"), "inverted-lists")
+        .filter(F.col("rank") <= F.col("held") - needed + 1).select("value", "n", "doc", "size"), "inverted-lists")
 
     listed = lists.select(F.xxhash64("doc").alias("h")).distinct()
     sets = stored(texts.filter(maybe_among(listed, F.xxhash64("doc_id")))
@@ -213,30 +250,31 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
                   .mapInPandas(_full_sets(width), f"doc {kind}, size long, full binary, head binary"),
                   "shingle-sets")
 
-    def confirmed_links(parts: DataFrame | None) -> DataFrame:
-        """Links between classes of different parts; at first each is a part of its own."""
-        heads = sets.select("doc", "size", "head")
-        rows = lists.withColumn("part", F.xxhash64("doc"))
-        if parts is not None:
-            known = parts.select(F.col("node").alias("doc"), F.xxhash64("component").alias("known"))
-            rows = rows.join(known, "doc", "left").withColumn("part", F.coalesce("known", "part"))
-            open_lists = rows.groupBy("value").agg(F.min("part").alias("p"), F.max("part").alias("q"))
-            rows = rows.join(open_lists.filter("p != q").select("value"), "value", "left_semi")
-        rows = rows.join(heads, "doc")
-        count = F.ceil(F.col("n") / BLOCK).cast("int")
-        own = F.pmod(F.xxhash64("doc"), count).cast("int")
-        blocks = F.transform(F.sequence(F.lit(0), count - 1), lambda other: (
+    def links_of(rows: DataFrame, full: bool) -> DataFrame:
+        """Links found in lists of ``value``, ``doc``, ``part`` and ``count`` (of blocks)."""
+        rows = rows.join(sets.select("doc", "size", F.col("full" if full else "head").alias("set")), "doc")
+        own = F.pmod(F.xxhash64("doc"), F.col("count")).cast("int")
+        blocks = F.transform(F.sequence(F.lit(0), F.col("count") - 1), lambda other: (
             F.least(own, other).cast("long") * (1 << 32) + F.greatest(own, other)))
-        dealt = rows.select("value", F.explode(blocks).alias("blocks"), "doc", "size", "head", "part")
-        pairs = (dealt.repartition("value", "blocks").sortWithinPartitions("value", "blocks")
-                 .mapInPandas(_links_of_lists(similarity, parts is not None), f"a {kind}, b {kind}").distinct())
-        full = [sets.select(F.col("doc").alias(k), F.col("full").alias(v)) for k, v in (("a", "x"), ("b", "y"))]
-        return stored(pairs.join(full[0], "a").join(full[1], "b")
-                      .mapInPandas(_confirmed(percent), f"a {kind}, b {kind}"), "confirmed-links")
-
-    links = confirmed_links(None)
+        dealt = rows.select("value", F.explode(blocks).alias("blocks"), "doc", "size", "set", "part")
+        return (dealt.repartition("value", "blocks").sortWithinPartitions("value", "blocks")
+                .mapInPandas(_links_of_lists(percent, full), f"a {kind}, b {kind}").distinct())
+
+    # At first each class is a part of its own.
+    likely = links_of(lists.drop("size").withColumn("part", F.xxhash64("doc"))
+                      .withColumn("count", F.ceil(F.col("n") / BLOCK).cast("int")), full=False)
+    ends = [sets.select(F.col("doc").alias(k), F.col("full").alias(v)) for k, v in (("a", "x"), ("b", "y"))]
+    links = stored(likely.join(ends[0], "a").join(ends[1], "b")
+                   .mapInPandas(_confirmed(percent), f"a {kind}, b {kind}"), "confirmed-links")
     parts = connected_components(links)
-    more = confirmed_links(parts)
+
+    known = parts.select(F.col("node").alias("doc"), F.xxhash64("component").alias("known"))
+    rows = lists.join(known, "doc", "left").withColumn("part", F.coalesce("known", F.xxhash64("doc")))
+    several = rows.groupBy("value").agg(
+        F.min("part").alias("p"), F.max("part").alias("q"),
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_SHINGLES)).cast("int").alias("count"))
+    more = stored(links_of(rows.drop("size").join(several.filter("p != q").select("value", "count"), "value"),
+                           full=True), "further-links")
     if not more.isEmpty():
         parts = connected_components(links.unionByName(more))
 

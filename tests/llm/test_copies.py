@@ -1,9 +1,12 @@
 import hashlib
+import random
 import re
 
+import pandas as pd
+
 from tessera.llm.components import connected_components
 from tessera.llm.exact_copies import exact_copies
-from tessera.llm.near_copies import near_copies
+from tessera.llm.near_copies import _head, _links_of_lists, near_copies, shingle_sets
 
 
 def test_exact_copies_match_grouping_by_hand(documents, odd_texts):
@@ -47,6 +50,25 @@ def test_near_copies_match_all_pairs(documents, odd_texts):
         assert {r.doc_id: tuple(r)[1:] for r in got} == linked(odd_texts, width, percent)
 
 
+def test_pairs_just_below_the_limit_are_not_listed(documents):
+    """Long texts that each miss the similarity by little: many estimates pass, no link holds."""
+    rng = random.Random(3)
+    common = [f"c{i}" for i in range(2000)]
+    family = [(i, " ".join(common + [f"own{i}x{k}" for k in range(205)])) for i in range(60)]
+    family.append((60, family[7][1] + " end"))
+    rng.shuffle(family)
+    got = near_copies(documents(family), 3, 85).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: 7 if i == 60 else i for i in range(61)}
+
+    sets = [next(shingle_sets([text.encode()], 3)) for _, text in sorted(family)]
+    rows = pd.DataFrame({"value": 1, "blocks": 0, "doc": range(61), "size": [len(s) for s in sets],
+                         "part": range(61), "set": [s.tobytes() for s in sets]})
+    found = pd.concat(_links_of_lists(85, full=True)(iter([rows[:30], rows[30:]])))
+    assert found.to_numpy().tolist() == [[7, 60]]
+    rows["set"] = [_head(s).tobytes() for s in sets]
+    assert len(pd.concat(_links_of_lists(85, full=False)(iter([rows])))) <= 60
+
+
 def test_near_copies_of_an_empty_table(documents):
     assert near_copies(documents([])).collect() == []
 
