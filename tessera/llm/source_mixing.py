@@ -2,8 +2,11 @@
 
 Each source gets a share of the corpus by its weight.  Its documents are then laid out on a
 line, each as long as its expected number of copies; marks at every whole number, shifted by
-one random offset, say which documents the mix takes and how often.  Neighbours on the line
-have similar sizes, so the words taken stay near the target.
+one random offset, say which documents the mix takes and how often.
+
+Long documents are laid out first.  What chance takes of them above or below their share is
+made up by the expected copies of the shorter ones, so that in the end the words taken miss
+the target by a part of one short document.
 """
 
 from __future__ import annotations
@@ -23,8 +26,9 @@ MAX_REPEATS = 3.0
 #: Parts into which documents of one source and size class are dealt, so that no source has
 #: to be ordered by one task.
 SLOTS = 64
-#: Random offsets tried for each source; the one whose words come nearest the target holds.
-OFFSETS = 16
+#: Documents longer than so many times the mean of their source are laid out first, then those
+#: above the next multiple, then all others.
+LONGER_THAN = (2.0, 0.5)
 
 
 def source_targets(sizes: DataFrame, weights: Sequence[float] = WEIGHTS,
@@ -80,41 +84,57 @@ def mixed_copies(docs: DataFrame, weights: Sequence[float] = WEIGHTS,
         .withColumn("size_class", F.ceil(F.log2(F.col("size") + 1)))
         .withColumn("slot", F.pmod("tie", F.lit(SLOTS))), "document-sizes")
 
-    # A document's position in its source: the rows of earlier parts, then its rank in its own.
-    part = ["source", "size_class", "slot"]
-    parts = rows.groupBy(*part).agg(F.count("*").alias("n"))
-    earlier = (Window.partitionBy("source").orderBy("size_class", "slot")
+    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"), F.avg("size").alias("mean"))
+    targets = source_targets(sizes.drop("mean"), weights, max_repeats)
+    s, t = sizes.alias("s"), targets.alias("t")
+    sources = stored(s.join(t, F.col("s.source").eqNullSafe(F.col("t.source")))
+                     .select("s.source", "s.source_size", "mean", "target"), "source-targets")
+    tier = F.lit(len(LONGER_THAN))
+    for i, times in reversed(list(enumerate(LONGER_THAN))):
+        tier = F.when(F.col("size") > F.col("mean") * times, i).otherwise(tier)
+    tiered = _with_source(rows, sources).withColumn("tier", tier)
+
+    # A document's position in its tier: the rows of earlier parts, then its rank in its own.
+    part = ["source", "tier", "size_class", "slot"]
+    earlier = (Window.partitionBy("source", "tier").orderBy("size_class", "slot")
                .rowsBetween(Window.unboundedPreceding, -1))
-    parts = parts.select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier"))
-    sizes = rows.groupBy("source").agg(F.sum("size").alias("source_size"))
-    targets = (source_targets(sizes, weights, max_repeats)
-               .withColumn("rate", F.when(F.col("source_size") > 0,
-                                          F.col("target") / F.col("source_size")).otherwise(0.0)))
-    ranked = rows.withColumn("rank", F.row_number().over(
+    parts = (tiered.groupBy(*part).agg(F.count("*").alias("n"))
+             .select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("earlier")))
+    ranked = tiered.withColumn("rank", F.row_number().over(
         Window.partitionBy(*part).orderBy("size", "tie", "doc_id")))
-    p, t, r = parts.alias("p"), targets.alias("t"), ranked.alias("r")
-    same = [F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in part]
+    p, r = parts.alias("p"), ranked.alias("r")
     placed = stored(
-        r.join(p, same).join(t, F.col("r.source").eqNullSafe(F.col("t.source")))
-        .select("doc_id", "r.source", "size", "source_size", "target", "rate",
+        r.join(p, [F.col(f"r.{c}").eqNullSafe(F.col(f"p.{c}")) for c in part])
+        .select("doc_id", "r.source", "size", "source_size", "target", "r.tier",
                 (F.col("rank") + F.col("earlier")).cast("double").alias("position")),
         "document-positions")
 
-    # One offset per source, the best of a few drawn from the seed.
-    def drawn(i: int) -> Column:
-        return F.pmod(F.xxhash64(F.lit(seed), F.lit(i), "source"), F.lit(1 << 40)) / float(1 << 40)
-
-    tried = placed.groupBy("source", "target").agg(*[
-        F.sum(F.col("size") * _copies(F.col("position"), F.col("rate"), drawn(i))).alias(f"taken_{i}")
-        for i in range(OFFSETS)])
-    offsets = tried.select("source", F.array_min(F.array(*[
-        F.struct(F.abs(F.col(f"taken_{i}") - F.col("target")), drawn(i).alias("offset"))
-        for i in range(OFFSETS)]))["offset"].alias("offset"))
-    d, o = placed.alias("d"), offsets.alias("o")
-    return (d.join(o, F.col("d.source").eqNullSafe(F.col("o.source")))
-            .select("doc_id", "d.source", "size", "source_size", "target",
-                    _copies(F.col("position"), F.col("rate"), F.col("offset"))
-                    .cast("int").alias("copies")))
+    # Tier by tier, what is still to be taken sets the expected copies of the documents left.
+    offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << 40)) / float(1 << 40)
+    copies = _copies(F.col("position"), F.element_at("rates", F.col("tier") + 1), offset)
+    tiers = range(len(LONGER_THAN) + 1)
+    state = placed.groupBy("source").agg(
+        F.first("target").alias("open"), F.array().cast("array<double>").alias("rates"),
+        F.array(*[F.sum(F.when(F.col("tier") >= i, F.col("size")).otherwise(0)) for i in tiers]).alias("left"))
+    for i in tiers:
+        left = F.element_at("left", i + 1)
+        rate = F.when(left > 0, F.greatest(F.lit(0.0), F.least(F.lit(float(max_repeats)), F.col("open") / left)))
+        state = stored(state.withColumn("rates", F.concat("rates", F.array(F.coalesce(rate, F.lit(0.0))))),
+                       "source-rates")
+        if i < tiers[-1]:
+            taken = (_with_source(placed.filter(F.col("tier") == i), state.select("source", "rates"))
+                     .groupBy("source").agg(F.sum(F.col("size") * copies).alias("taken")))
+            state = _with_source(state, taken, "left").withColumn(
+                "open", F.col("open") - F.coalesce("taken", F.lit(0))).drop("taken")
+    return (_with_source(placed, state.select("source", "rates"))
+            .select("doc_id", "source", "size", "source_size", "target", copies.cast("int").alias("copies")))
+
+
+def _with_source(rows: DataFrame, sources: DataFrame, how: str = "inner") -> DataFrame:
+    """``rows`` with the other columns of their source, which may be null."""
+    r, s = rows.alias("r"), sources.alias("s")
+    return (r.join(s, F.col("r.source").eqNullSafe(F.col("s.source")), how)
+            .select("r.*", *[f"s.{c}" for c in sources.columns if c != "source"]))
 
 
 def mix(docs: DataFrame, **settings) -> DataFrame:

@@ -41,6 +41,15 @@ def test_the_mix_takes_each_source_near_its_target(documents):
         assert taken[r.source] == pytest.approx(r.target, rel=0.01)
 
 
+def test_long_documents_do_not_carry_a_source_off_its_target(documents):
+    rows = [(i, "w " * (4000 if i % 50 == 0 else 20 + i * 7 % 300), "abc"[i // 50 % 3]) for i in range(600)]
+    taken, target = defaultdict(int), {}
+    for r in mixed_copies(documents(rows)).collect():
+        taken[r.source] += r["size"] * r.copies
+        target[r.source] = r.target
+    assert dict(taken) == pytest.approx(target, rel=0.01)
+
+
 def test_mix_repeats_rows_and_keeps_their_columns(documents):
     docs = documents([(1, "a b c", "x"), (2, "a", "y"), (3, None, "y"), (4, "d", None)])
     copies = {r.doc_id: r.copies for r in mixed_copies(docs).collect()}
