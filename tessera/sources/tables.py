@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.model import TABLES, SourceTable
+from tessera.sources.csv_files import FIELD_OPTIONS, csv_records
 
 CHANGE_EVENT_SCHEMA = T.StructType([
     T.StructField("topic", T.StringType()),
@@ -54,7 +55,8 @@ def read_change_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_service_csv(spark: SparkSession, path: str, table: str | SourceTable) -> DataFrame:
     """Read a service table exported as CSV: a header row, comma separated, the columns
-    in declared order without the leading serial id, an empty field meaning NULL.
+    in declared order without the leading serial id, an empty field meaning NULL and ``""``
+    empty text.  ``path`` is a file or a folder of files; a large file is read by many tasks.
 
     Fields are read as text and converted with ``try_cast`` to the declared types, so a
     value that does not conform (an unparsable date, a non-numeric amount) becomes NULL
@@ -63,8 +65,8 @@ def read_service_csv(spark: SparkSession, path: str, table: str | SourceTable) -
     left NULL; :func:`with_serial_ids` assigns it.
     """
     t = TABLES[table] if isinstance(table, str) else table
-    text = T.StructType([T.StructField(c, T.StringType()) for c in t.columns[1:]])
-    raw = spark.read.csv(path, schema=text, header=True, escape='"', multiLine=True)
+    text = ", ".join(f"`{c}` string" for c in t.columns[1:])
+    raw = csv_records(spark, path).select(F.from_csv("record", text, FIELD_OPTIONS).alias("r")).select("r.*")
     return raw.select(
         F.lit(None).cast(t.dtype(t.row_id)).alias(t.row_id),
         *[F.col(f.name).try_cast(f.dataType).alias(f.name) for f in t.schema.fields[1:]])
