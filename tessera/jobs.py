@@ -20,7 +20,7 @@ from tessera.operators import changes as ch
 from tessera.operators.staging import STAGED_CHANGE_COLUMNS, ChangeInputs
 from tessera.operators.vault import DEFAULT_RECORD_SOURCE, ComputedVault
 from tessera.plans import (
-    cohort, comparison, history, limits, mart_updates, marts, mirror, quality, timelines, transforms,
+    cohort, comparison, history, limits, mart_updates, marts, mirror, quality, spellings, timelines, transforms,
 )
 from tessera.plans.vault_load import VaultStore, apply_changes, initial_load
 from tessera.session import apply_job_settings, new_work_dir
@@ -321,6 +321,11 @@ def order_status_runs(spark, folder) -> DataFrame:
     return history.order_status_runs(computed_vault(spark, folder))
 
 
+def satellite_change_only_versions(spark, folder) -> DataFrame:
+    """Versions of all versioned satellites, those that changed nothing merged into the one before."""
+    return history.satellite_change_only_versions(computed_vault(spark, folder))
+
+
 def source_vault_reconciliation(spark, folder) -> DataFrame:
     return history.source_vault_reconciliation(service_orders(spark, folder),
                                                computed_vault(spark, folder))
@@ -349,6 +354,17 @@ def declared_limit_check(spark, folder) -> DataFrame:
     return limits.declared_limit_check(spark, _snapshots(spark, folder), changes, new_work_dir(spark, "over-limits"))
 
 
+def hub_key_spellings(spark, folder) -> DataFrame:
+    """Business keys of the stored vault that differ only in case or outer white space, each with
+    the master key to count it under; the map is kept beside the vault."""
+    return spellings.store_spellings(loaded_vault(spark, folder))
+
+
+def unmodelled_fields_report(spark, folder) -> DataFrame:
+    """Tables and fields that arrive in the change stream but that the model does not know."""
+    return ch.unmodelled_fields(read_change_events(spark, folder))
+
+
 # ----------------------------------------------------------------------------- marts
 
 

@@ -147,6 +147,28 @@ def rejects(events: DataFrame) -> DataFrame:
             .select("topic", "partition", "offset", "reason", "value"))
 
 
+# Fields of a message about the change itself; no table declares them.
+ENVELOPE_FIELDS = ["op", "before", "after", "source", "ts_ms", "transaction"]
+
+
+def unmodelled_fields(events: DataFrame) -> DataFrame:
+    """Tables and payload fields of the change stream that the model does not declare.
+
+    One row for each field, with the messages that carry it, those where it is not null, and when
+    it was first and last seen.  Messages that loading rejects for an unknown table or a missing
+    key count too; in an unknown table every field is listed.
+    """
+    declared = F.create_map(*[c for t in TABLES.values() for c in (F.lit(t.name), F.lit(t.columns))])
+    known = F.coalesce(F.try_element_at(declared, F.col("table_name")), F.array().cast("array<string>"))
+    fields = F.array_except(F.map_keys("body"), F.concat(known, F.lit(ENVELOPE_FIELDS)))
+    return (parse_changes(events).filter("table_name IS NOT NULL")
+            .select("table_name", "timestamp", "body", F.explode(fields).alias("field"))
+            .filter(~F.startswith("field", F.lit("__")))
+            .groupBy("table_name", "field")
+            .agg(F.count("*").alias("messages"), F.count(F.try_element_at("body", F.col("field"))).alias("non_null"),
+                 F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen")))
+
+
 def decoded_columns(table: SourceTable, columns: list[str] | None = None) -> list[Column]:
     """Typed columns of ``table`` decoded from the parsed payload ``body``.
 

@@ -51,6 +51,34 @@ def order_status_runs(vault) -> DataFrame:
              F.col("status"), F.col("payment_status"), "versions")
 
 
+def changed_versions(vault, name: str) -> DataFrame:
+    """A versioned satellite without the versions that changed nothing.
+
+    Consecutive versions of a key that are equal in every attribute (NULL equals NULL) become one,
+    from ``version_start`` to ``version_end`` (NULL while it is open), with its attributes and the
+    number of ``versions`` in it.  A state that returns after another one counts again.
+    """
+    sat = VERSIONED_SATELLITES[name]
+    key = parent_key_column(sat.parent)
+    by_time = Window.partitionBy(key).orderBy("load_date")
+    rows = vault.table(name).select(key, "load_date", "load_end_date", F.struct(*sat.attributes).alias("_state"))
+    marked = rows.withColumn("_new", (~F.lag("_state").over(by_time).eqNullSafe(F.col("_state"))).cast("int"))
+    numbered = marked.withColumn("_run", F.sum("_new").over(
+        by_time.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    return numbered.groupBy(key, "_run").agg(
+        F.min("load_date").alias("version_start"), F.max_by("load_end_date", "load_date").alias("version_end"),
+        F.count("*").alias("versions"), F.first("_state").alias("_state"),
+    ).select(key, "version_start", "version_end", "versions", "_state.*")
+
+
+def satellite_change_only_versions(vault) -> DataFrame:
+    """The merged versions of all versioned satellites (see :func:`changed_versions`)."""
+    parts = [changed_versions(vault, name).select(
+        F.lit(name).alias("satellite"), F.col(parent_key_column(sat.parent)).alias("parent_key"),
+        "version_start", "version_end", "versions") for name, sat in VERSIONED_SATELLITES.items()]
+    return reduce(DataFrame.unionByName, parts)
+
+
 RECONCILED = ["status", "payment_status", "order_date", "actual_delivery_date"]
 
 
