@@ -26,6 +26,8 @@ from tessera.llm.tables import stored, text_of
 
 #: Pieces of text whose ids a task remembers, per kind of piece.
 REMEMBERED = 400_000
+#: Bytes of text in a part, about, so that tasks and readers can hold its offsets and ids.
+PART_BYTES = 256 << 20
 #: Stands for a null document id in ``documents-N.bin``.
 NO_ID = np.iinfo(np.int64).min
 
@@ -159,11 +161,14 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
 
     Reads ``doc_id`` (an integer) and ``text``.  ``path`` is an existing or new folder that
     all executors share.  Returns one row per part: ``part``, ``width`` (bytes of an id),
-    ``base`` (ids before the part) and ``tokens``.  Rows of one ``doc_id`` follow each other;
+    ``base`` (ids before the part) and ``tokens``.  Without ``parts`` there are as many as
+    shuffle partitions, and more for a corpus of over ``PART_BYTES`` each.  Rows of one ``doc_id`` follow each other;
     null ids come first.
     """
     spark = docs.sparkSession
-    parts = parts or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    if parts is None:
+        size = docs.agg(F.sum(F.octet_length(text_of()))).first()[0] or 0
+        parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-size // PART_BYTES))
     store, folder = _open(path)
     store.create_dir(folder)
     ordered = (docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))

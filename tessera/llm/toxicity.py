@@ -31,8 +31,6 @@ SAMPLE = 3000
 LANDMARKS = 240
 #: Weight of a subsequence for each letter that it spans, and the letters it may span.
 DECAY, SPAN = 0.85, 6
-#: Terms of the sample that the machine is fitted to, at most; the commonest ones.
-TERMS = 60_000
 #: Strength of the machine's regularisation, and rounds of choosing terms and fitting.
 PENALTY, ROUNDS = 0.05, 5
 #: Share of the toxic texts in which a term must be to blame to be learned in disguise.
@@ -132,14 +130,27 @@ def _disguised(term: bytes) -> list[bytes]:
     return [term[:i] + bytes([1 + (term[i] * 7 + i * 5) % 26]) + term[i:] for i in range(1, len(term))]
 
 
-def _fitted(x: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
-    """Weights of a linear machine with squared hinge loss; the last column of ``x`` is 1."""
+def _fitted(x: np.ndarray, rows: np.ndarray, more: np.ndarray, y: np.ndarray, cost: np.ndarray) -> np.ndarray:
+    """Weights of a linear machine with squared hinge loss, fitted to ``rows`` of ``x`` and to ``more``.
+
+    The last column of both is 1.  Few rows are copied at a time, since a sample has many terms.
+    """
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1]) * PENALTY
     ridge[-1, -1] = 1e-6
+    pieces, at = [], 0
+    for table, own in ((x, rows), (more, np.arange(len(more)))):
+        for piece in np.array_split(own, len(own) // 20_000 + 1):
+            pieces.append((table, piece, slice(at, at + len(piece))))
+            at += len(piece)
     for _ in range(30):
-        inside = y * (x @ w) < 1
-        active, weight = x[inside], cost[inside].astype(np.float32)
-        new = np.linalg.solve(ridge + (active * weight[:, None]).T @ active, (weight * y[inside]) @ active)
+        products, side = ridge.copy(), np.zeros(x.shape[1])
+        for table, piece, place in pieces:
+            active = table[piece]
+            inside = y[place] * (active @ w) < 1
+            active, weight = active[inside], cost[place][inside].astype(np.float32)
+            products += (active * weight[:, None]).T @ active
+            side += (weight * y[place][inside]) @ active
+        new = np.linalg.solve(products, side)
         if np.allclose(new, w, atol=1e-6):
             break
         w = new
@@ -163,10 +174,10 @@ def train(texts: Sequence[bytes], toxic: np.ndarray, share: float) -> Machine:
         for i in range(stop - start):
             bag = np.unique(own[slice(*np.searchsorted(terms.text, [i, i + 1]))])
             bags.append(bag[bag >= 0])
-    # The commonest terms, numbered anew.
+    # Terms with a subsequence, the commonest first, numbered anew.
     seen = np.bincount(np.concatenate([*bags, np.zeros(0, np.int32)]), minlength=len(number))
     strings = list(number)
-    fitted = sorted(np.flatnonzero(seen).tolist(), key=lambda i: (-seen[i], zlib.crc32(strings[i]), strings[i]))[:TERMS]
+    fitted = sorted(np.flatnonzero(seen).tolist(), key=lambda i: (-seen[i], zlib.crc32(strings[i]), strings[i]))
     if not fitted:
         return nothing
     anew = np.full(len(number), -1, np.int32)
@@ -214,7 +225,7 @@ def train(texts: Sequence[bytes], toxic: np.ndarray, share: float) -> Machine:
         features = np.ones((len(hidden), x.shape[1]), np.float32)
         if hidden:
             features[:, :-1] = _features([d for d, _ in hidden], known) @ to_features
-        w = _fitted(np.concatenate([x[rows], features]), y, cost)
+        w = _fitted(x, rows, features, y, cost)
         value = x @ w
     weights = np.zeros(_CODES, np.float32)
     weights[known] = to_features @ w[:-1]
