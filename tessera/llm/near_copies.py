@@ -5,7 +5,9 @@ set.  Two documents whose sets overlap by at least ``similarity`` share, but for
 about one in a million, a known number of sketch values.  So each document enters only the
 inverted lists of its rarest values: any such pair still meets in one of them, while values
 of common passages generate nothing.  Inside a list, the sketches of a union estimate the
-overlap, and links are confirmed on the full sets.
+overlap, and links are confirmed on the full sets.  A long list, as of pages with one frame,
+is first divided in the same way by the rarest values of longer sketches, so that its pages
+are compared only with those that may be similar.
 
 In a family of thousands of near copies nearly all pairs are similar.  Lists therefore give
 a spanning forest of their links, which is linear in their length.  The first pass goes by
@@ -43,6 +45,9 @@ MISS = 1e-6
 BLOCK = 4096
 #: Shingles of a block whose full sets are compared (32 MB).
 BLOCK_SHINGLES = 1 << 22
+#: Documents that one is compared with directly; of more, those without a rare value in common
+#: are left out first.
+FEW = 32
 
 
 def shingle_sets(texts: list[bytes], width: int) -> Iterator[np.ndarray]:
@@ -96,15 +101,44 @@ def _head(shingles: np.ndarray) -> np.ndarray:
 
 
 class _Heads:
-    """Sketches of the documents of one list, as rows of a table filled up at the end."""
+    """Sketches of the documents of one list, as rows of a table filled up at the end.
 
-    def __init__(self, heads: list[np.ndarray], sizes: np.ndarray):
-        self.heads, self.sizes = heads, sizes
+    Each document shares at least ``needed`` values with any similar one.
+    """
+
+    def __init__(self, heads: list[np.ndarray], sizes: np.ndarray, needed: np.ndarray):
+        self.heads, self.sizes, self.needed = heads, sizes, needed
         self.lengths = np.array([len(h) for h in heads])
         self.table = np.zeros((len(heads), self.lengths.max()), np.uint32)
         self.filled = np.arange(self.table.shape[1]) < self.lengths[:, None]
         self.table[self.filled] = np.concatenate(heads)
 
+    @cached_property
+    def rarest(self) -> tuple[list[np.ndarray], list[np.ndarray]]:
+        """The rarest values of each document, numbered, and the documents that have each number.
+
+        Similar documents share so many values that one of these is among them.
+        """
+        values, held = np.unique(np.concatenate(self.heads), return_counts=True)
+        own = []
+        # One value more, since two shingles of a document may have the same half hash.
+        for head, first in zip(self.heads, self.lengths - self.needed + 2, strict=True):
+            at = np.searchsorted(values, head)
+            at = at[np.argsort(held[at], kind="stable")[:first]]
+            own.append(at[held[at] > 1])
+        numbers, at = np.unique(np.concatenate(own), return_inverse=True)
+        owners = np.repeat(np.arange(len(own)), [len(o) for o in own])[np.argsort(at, kind="stable")]
+        ends = np.cumsum(np.bincount(at, minlength=len(numbers)))
+        return np.split(at, np.cumsum([len(o) for o in own])[:-1]), np.split(owners, ends[:-1])
+
+    def maybe_similar(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` that have one of their rarest values in common with a document."""
+        own, owners = self.rarest
+        met = np.zeros(len(self.heads), bool)
+        for value in own[i]:
+            met[owners[value]] = True
+        return others[met[others]]
+
     def overlap(self, i: int, others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Estimated Jaccard similarity of one document and others, and whether it is exact.
 
@@ -147,11 +181,11 @@ class _FullSets:
 
 
 def _list_links(ids: np.ndarray, sizes: np.ndarray, sets: np.ndarray, parts: np.ndarray,
-                percent: int, full: bool) -> list[tuple]:
+                percent: int, least: int, full: bool) -> list[tuple]:
     """A forest of links between the documents of one inverted list that lie in different parts.
 
     ``sets`` holds the heads of their sets, which give likely links, or the ``full`` sets,
-    which give true ones.
+    which give true ones.  Heads of similar large sets share at least ``least`` values.
     """
     ids, first = np.unique(ids, return_index=True)
     sizes, parts, found, similarity = sizes[first], parts[first].copy(), [], percent / 100
@@ -162,12 +196,14 @@ def _list_links(ids: np.ndarray, sizes: np.ndarray, sets: np.ndarray, parts: np.
         heads = [_head(s) for s in whole.sets]
     else:
         heads = [np.frombuffer(sets[i], np.uint32) for i in first]
-    sketches = _Heads(heads, sizes)
+    sketches = _Heads(heads, sizes, np.minimum(least, -(-percent * sizes // 100)))
     noise = 4.8 * math.sqrt(similarity * (1 - similarity) / ESTIMATE)
     for i in range(len(ids)):
         # The smallest document first: in a family it links most others at once.
         others = (parts != parts[i]) & (sizes >= similarity * sizes[i]) & (sizes * similarity <= sizes[i])
         others = np.flatnonzero(others)
+        if i and len(others) > FEW:
+            others = sketches.maybe_similar(i, others)
         if not len(others):
             continue
         overlap, exact = sketches.overlap(i, others)
@@ -182,7 +218,7 @@ def _list_links(ids: np.ndarray, sizes: np.ndarray, sets: np.ndarray, parts: np.
 
 def _links_of_lists(percent: int, full: bool):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        held = None
+        held, least = None, least_shared(ESTIMATE, percent / 100)
         for batch in chain(batches, [None]):
             if batch is not None:
                 held = batch if held is None else pd.concat([held, batch], ignore_index=True)
@@ -193,7 +229,7 @@ def _links_of_lists(percent: int, full: bool):
             ends = [*starts.tolist()] if batch is not None else [*starts.tolist(), len(held)]
             columns, found = [held[c].to_numpy() for c in ("doc", "size", "set", "part")], []
             for a, b in zip([0, *ends], ends, strict=False):
-                found += _list_links(*[c[a:b] for c in columns], percent, full)
+                found += _list_links(*[c[a:b] for c in columns], percent, least, full)
             held = held[ends[-1]:] if ends else held
             # A pair often meets in several lists.
             yield pd.DataFrame(sorted(set(found)), columns=["a", "b"])
@@ -238,12 +274,19 @@ def near_copies(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame
     shared = values.groupBy("value").agg(F.count("*").alias("n")).filter("n > 1")
     rarest_first = Window.partitionBy("doc").orderBy("n", "value")
     needed = F.least(F.lit(least_shared(SKETCH, similarity)), F.ceil(F.col("size") * percent / 100))
-    lists = stored(
+    entries = stored(
         values.join(shared, "value")
         .withColumn("rank", F.row_number().over(rarest_first) + F.col("held")
                     - F.count("*").over(Window.partitionBy("doc")))
         .filter(F.col("rank") <= F.col("held") - needed + 1).select("value", "n", "doc", "size"), "inverted-lists")
 
+    # Near copies meet in many lists.  Of those with the same documents one is enough.
+    members = [F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc")).alias("x"),
+               F.bit_xor(F.xxhash64("doc", F.lit(1))).alias("y")]
+    different = (entries.groupBy("value").agg(*members).filter("members > 1")
+                 .groupBy("members", "x", "y").agg(F.min("value").alias("value")))
+    lists = stored(entries.join(different.select("value"), "value"), "different-lists")
+
     listed = lists.select(F.xxhash64("doc").alias("h")).distinct()
     sets = stored(texts.filter(maybe_among(listed, F.xxhash64("doc_id")))
                   .join(lists.select(F.col("doc").alias("doc_id")).distinct(), "doc_id", "left_semi")

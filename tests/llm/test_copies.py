@@ -4,6 +4,7 @@ import re
 
 import pandas as pd
 
+from tessera.llm import near_copies as near
 from tessera.llm.components import connected_components
 from tessera.llm.exact_copies import exact_copies
 from tessera.llm.near_copies import _head, _links_of_lists, near_copies, shingle_sets
@@ -69,6 +70,22 @@ def test_pairs_just_below_the_limit_are_not_listed(documents):
     assert len(pd.concat(_links_of_lists(85, full=False)(iter([rows])))) <= 60
 
 
+def test_pages_with_one_frame_are_not_all_compared(monkeypatch):
+    """Half of each text is the same in all; every page has one near copy."""
+    frame = " ".join(f"f{i}" for i in range(200))
+    texts = [f"{frame} " + " ".join(f"own{i // 2}x{k}" for k in range(200)) + f" end{i}" for i in range(400)]
+    sets = list(shingle_sets([text.encode() for text in texts], 3))
+    rows = pd.DataFrame({"value": 1, "blocks": 0, "doc": range(400), "size": [len(s) for s in sets], "part": range(400)})
+    compared, overlap = [], near._Heads.overlap
+    monkeypatch.setattr(near._Heads, "overlap", lambda self, i, others: compared.append(len(others)) or overlap(self, i, others))
+    for full in (False, True):
+        compared.clear()
+        rows["set"] = [(s if full else _head(s)).tobytes() for s in sets]
+        found = pd.concat(_links_of_lists(85, full)(iter([rows])))
+        assert found.to_numpy().tolist() == [[i, i + 1] for i in range(0, 400, 2)]
+        assert sum(compared) < 4000  # all pairs are 79,800
+
+
 def test_near_copies_of_an_empty_table(documents):
     assert near_copies(documents([])).collect() == []
 
