@@ -3,15 +3,17 @@ reconciliation with a source snapshot, and the history laws a correct load keeps
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.model import (
     EVENT_SATELLITES, HUBS, LINKS, VERSIONED_SATELLITES, parent_key_column,
 )
 from tessera.operators.vault import as_of, current
+from tessera.session import new_work_dir
 
 
 def current_order_state(vault) -> DataFrame:
@@ -104,52 +106,64 @@ def source_vault_reconciliation(source_orders: DataFrame, vault) -> DataFrame:
                        F.col("v_status").alias("vault_status")).filter(F.col("kind").isNotNull())
 
 
-def history_violations(vault) -> DataFrame:
+def _broken(rows: DataFrame, table: str, rule: Column | str, key: str, load_date: str | None = None) -> DataFrame:
+    time = F.col(load_date) if load_date else F.lit(None)
+    return rows.select(F.lit(table).alias("table_name"), (F.lit(rule) if isinstance(rule, str) else rule).alias("rule"),
+                       F.col(key).alias("parent_key"), time.cast("timestamp_ntz").alias("load_date"))
+
+
+def _parentless(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` no parent has.  Both sides are merged where they lie: each table is
+    joined to few hubs, which would pass through the driver again for each if broadcast."""
+    return rows.join(parents.select(key).hint("merge"), key, "left_anti")
+
+
+def table_violations(vault, name: str) -> DataFrame:
+    """Rows of one hub, link or satellite that break a law (see :func:`history_violations`)."""
+    rows = vault.table(name)
+    if name in HUBS:
+        key = HUBS[name].key
+        return _broken(rows.groupBy(key).count().filter("count > 1"), name, "duplicate", key)
+    if name in LINKS:
+        link = LINKS[name]
+        out = [_broken(rows.groupBy(link.key).count().filter("count > 1"), name, "duplicate", link.key)]
+        for hub_name, _ in (link.left, link.right):
+            key = HUBS[hub_name].key
+            out.append(_broken(_parentless(rows, vault.table(hub_name), key), name, "orphan", key))
+        return reduce(DataFrame.unionByName, out).distinct()
+    sat = (VERSIONED_SATELLITES | EVENT_SATELLITES)[name]
+    key = parent_key_column(sat.parent)
+    orphans = _broken(_parentless(rows, vault.table(sat.parent), key), name, "orphan", key, "load_date")
+    if name in EVENT_SATELLITES:
+        repeated = rows.groupBy(key, sat.event_time).count().filter("count > 1")
+        return orphans.unionByName(_broken(repeated, name, "duplicate", key)).distinct()
+    repeated = _broken(rows.groupBy(key, "load_date").count().filter("count > 1"), name, "duplicate", key, "load_date")
+    opens = rows.groupBy(key).agg(F.count(F.when(F.col("load_end_date").isNull(), 1)).alias("n"))
+    following = F.lead("load_date").over(Window.partitionBy(key).orderBy("load_date"))
+    bad = rows.withColumn("_next", following).filter(~F.col("load_end_date").eqNullSafe(F.col("_next"))
+                                                     | (F.col("load_end_date") <= F.col("load_date")))
+    return reduce(DataFrame.unionByName, [
+        orphans, repeated, _broken(opens.filter("n != 1"), name, "open_count", key),
+        _broken(bad, name, "interval", key, "load_date")]).distinct()
+
+
+def history_violations(vault, path: str | None = None, parallelism: int = 8) -> DataFrame:
     """Rows breaking the vault's laws; a correct load gives none.
 
     ``open_count``: a versioned key without exactly one open version.  ``interval``: an end
     date that is not the key's next load date, or not after its own.  ``orphan``: a
     satellite or link key without its parent.  ``duplicate``: a repeated table key.
+
+    Each table is checked by a job of its own, whose findings are written under ``path`` (by
+    default a new folder): in one job for all, every task would report on the steps of all tables.
     """
-    out = []
+    path = path or new_work_dir(SparkSession.active(), "history-check")
 
-    def emit(df: DataFrame, table: str, rule: str, key: str, load_date: str | None) -> None:
-        out.append(df.select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"),
-            F.col(key).alias("parent_key"),
-            (F.col(load_date) if load_date else F.lit(None)).cast("timestamp_ntz")
-            .alias("load_date")))
+    def check(name: str) -> DataFrame:
+        found = table_violations(vault, name)
+        found.write.parquet(f"{path}/{name}")
+        return found
 
-    for name in HUBS:
-        key = HUBS[name].key
-        emit(vault.table(name).groupBy(key).count().filter("count > 1"), name, "duplicate",
-             key, None)
-    for name, link in LINKS.items():
-        t = vault.table(name)
-        emit(t.groupBy(link.key).count().filter("count > 1"), name, "duplicate", link.key, None)
-        for hub_name, _ in (link.left, link.right):
-            hk = HUBS[hub_name].key
-            emit(t.join(vault.table(hub_name).select(hk), hk, "left_anti"), name, "orphan",
-                 hk, None)
-    for name, sat in VERSIONED_SATELLITES.items():
-        key = parent_key_column(sat.parent)
-        t = vault.table(name)
-        emit(t.groupBy(key, "load_date").count().filter("count > 1"), name, "duplicate",
-             key, "load_date")
-        opens = t.groupBy(key).agg(F.count(F.when(F.col("load_end_date").isNull(), 1)).alias("n"))
-        emit(opens.filter("n != 1"), name, "open_count", key, None)
-        w = Window.partitionBy(key).orderBy("load_date")
-        nxt = t.withColumn("_next", F.lead("load_date").over(w))
-        bad = nxt.filter(~F.col("load_end_date").eqNullSafe(F.col("_next"))
-                         | (F.col("load_end_date") <= F.col("load_date")))
-        emit(bad, name, "interval", key, "load_date")
-        parent = vault.table(sat.parent).select(key)
-        emit(t.join(parent, key, "left_anti"), name, "orphan", key, "load_date")
-    for name, sat in EVENT_SATELLITES.items():
-        key = parent_key_column(sat.parent)
-        t = vault.table(name)
-        emit(t.groupBy(key, sat.event_time).count().filter("count > 1"), name, "duplicate",
-             key, None)
-        emit(t.join(vault.table(sat.parent).select(key), key, "left_anti"), name, "orphan",
-             key, "load_date")
-    return reduce(DataFrame.unionByName, out).distinct()
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = list(pool.map(check, [*HUBS, *LINKS, *VERSIONED_SATELLITES, *EVENT_SATELLITES]))
+    return found[0].sparkSession.read.schema(found[0].schema).parquet(f"{path}/*")

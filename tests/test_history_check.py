@@ -52,3 +52,9 @@ def test_each_law_is_checked(spark, data_dir):
         ("sat_order_status_history", "orphan", "stray"), ("link_user_address", "orphan", "stray")}
     assert {r.table_name for r in found} == {"hub_product", "link_order_user", "sat_user_details", "sat_pickup_point_details",
                                              "sat_order_status_history", "link_user_address"}
+
+
+def test_findings_are_read_from_storage(spark, data_dir):
+    vault = jobs.computed_vault(spark, os.path.join(data_dir, "odd"))
+    plan = history_violations(vault)._jdf.queryExecution().optimizedPlan().toString()
+    assert "Join" not in plan and "Aggregate" not in plan  # else one job holds the steps of all tables
