@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.session import checkpoint_root
+from tessera.session import new_work_dir
 
 # monotonically_increasing_id() holds the partition above these bits and the place below.
 _PLACE_BITS = 33
@@ -20,12 +20,15 @@ _PLACE_BITS = 33
 def gapless_rank(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
     """``df`` with ``name`` = 1, 2, ... over ``order``.
 
-    The placed rows are checkpointed: range borders are sampled, so a second computation
-    could cut the partitions elsewhere.
+    The placed rows are stored in the shared checkpoint folder: range borders are sampled, so a
+    second computation could cut the partitions elsewhere.  As a columnar table they take a
+    fraction of the space of checkpointed rows.
     """
-    checkpoint_root(df.sparkSession)
-    placed = (df.repartitionByRange(*order).sortWithinPartitions(*order)
-              .withColumn("_id", F.monotonically_increasing_id()).checkpoint()
+    path = new_work_dir(df.sparkSession, "numbered")
+    numbered = (df.repartitionByRange(*order).sortWithinPartitions(*order)
+                .withColumn("_id", F.monotonically_increasing_id()))
+    numbered.write.parquet(path)
+    placed = (df.sparkSession.read.schema(numbered.schema).parquet(path)
               .withColumn("_part", F.shiftright("_id", _PLACE_BITS)))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (placed.groupBy("_part").agg(F.count("*").alias("_n"))

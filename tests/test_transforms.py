@@ -24,6 +24,10 @@ def test_rows_of_one_moment_are_numbered_gaplessly_over_several_tasks(spark):
     assert len({r.task for r in got}) > 1
 
 
+def test_numbered_rows_are_stored_as_a_columnar_table(spark):
+    assert gapless_rank(spark.range(9).toDF("id"), [F.col("id")]).inputFiles()
+
+
 def test_order_numbers_follow_time_user_and_key(spark):
     orders = spark.createDataFrame(
         [(1, None, "a", "k1"), (2, SALE, "b", "k2"), (3, SALE, "a", "k4"), (4, SALE, "a", "k3"),
