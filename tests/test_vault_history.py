@@ -8,7 +8,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
-from tessera.model import VERSIONED_SATELLITES
+from tessera.model import EVENT_SATELLITES, LINKS, VERSIONED_SATELLITES
 from tessera.operators import vault as V
 from tessera.operators.changes import parse_changes
 from tessera.operators.staging import ChangeInputs
@@ -159,3 +159,25 @@ def test_the_first_record_of_an_event_wins_in_any_batch_order(spark):
             apply_changes(store, spark.createDataFrame(rows[who], CHANGE_EVENT_SCHEMA), n + 1, SNAP)
         for name, (_, _, _, person) in EVENTS.items():
             assert [r[person] for r in store.table(name).collect()] == ["first"], (tag, name)
+
+
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_rows_for_a_bucketed_table_are_shuffled_once(spark):
+    orders = spark.createDataFrame([_msg(0, "c", 10, 1, "new")], CHANGE_EVENT_SCHEMA)
+    inputs = ChangeInputs({}, parse_changes(orders, dedupe=False), SNAP)
+    links = V.link_rows(inputs, LINKS["link_order_user"], buckets=4)
+    events = V.event_candidates(inputs, EVENT_SATELLITES["sat_order_status_history"], buckets=4)
+    for rows in (links, events):
+        assert _plan(rows).count("Exchange hashpartitioning") == 1
+        assert "REPARTITION_BY_NUM" in _plan(rows)
+
+
+def test_keys_of_a_satellite_are_read_without_its_attributes(spark):
+    sat = VERSIONED_SATELLITES["sat_user_details"]
+    path = tempfile.mkdtemp(prefix="tessera-log-") + "/log"
+    V.version_candidates(ChangeInputs({}, None, SNAP), sat).write.parquet(path)
+    keys = V.close_versions(spark.read.parquet(path), sat).select("hub_user_key", "load_end_date")
+    assert "email" not in _plan(keys)
