@@ -1,7 +1,7 @@
 """Comparison of two vaults, table by table and attribute by attribute.
 
-The rows of each table are dealt into buckets by their key, and each bucket has a checksum.  Only
-rows of buckets whose checksums differ are joined, so equal data is read but never shuffled.
+Rows are matched by the columns that their tables are partitioned by once they are computed, so equal
+data is not shuffled again, however many differences there are.
 """
 
 from __future__ import annotations
@@ -9,7 +9,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.model import (
@@ -17,8 +17,6 @@ from tessera.model import (
 )
 from tessera.operators.vault import current
 
-#: Buckets of a table.  With more, fewer equal rows share one with a difference.
-BUCKETS = 4096
 # How a row was loaded says nothing about its content.
 _LOADING = {"load_date", "load_end_date", "record_source"}
 
@@ -40,10 +38,6 @@ def _rows(vault, name: str) -> tuple[DataFrame, list[str]]:
     return table.select(F.col(key).alias("row_key"), time.alias("event_time"), *values), values
 
 
-def _bucket():
-    return F.pmod(F.xxhash64("row_key"), F.lit(BUCKETS)).alias("bucket")
-
-
 def table_differences(expected, actual, name: str) -> DataFrame:
     """Differences of one vault table: ``table_name``, ``row_key``, ``event_time``, ``column_name`` and
     ``kind``.
@@ -52,23 +46,26 @@ def table_differences(expected, actual, name: str) -> DataFrame:
     for each column that differs.  NULL equals NULL, and texts are compared exactly.
     """
     (left, values), (right, _) = _rows(expected, name), _rows(actual, name)
-    sums = [side.groupBy(_bucket()).agg(
-        F.struct(F.count("*"), F.sum(F.xxhash64("row_key", "event_time", *values).cast("decimal(38,0)"))).alias(alias))
-        for side, alias in ((left, "a"), (right, "b"))]
-    # One row per bucket at most.
-    differing = F.broadcast(sums[0].join(sums[1], "bucket", "full_outer").filter(~F.col("a").eqNullSafe(F.col("b")))
-                            .select("bucket"))
-
-    def open_rows(side: DataFrame, key: str, time: str, alias: str) -> DataFrame:
-        return (side.withColumn("bucket", _bucket()).join(differing, "bucket", "left_semi")
-                .select(F.col("row_key").alias(key), F.col("event_time").alias(time),
-                        F.struct(F.lit(1).alias("_there"), *values).alias(alias)))
-
-    same_row = F.col("k") == F.col("l")
-    if name in EVENT_SATELLITES:
-        same_row &= F.col("t") == F.col("u")
-    both = open_rows(left, "k", "t", "old").join(open_rows(right, "l", "u", "new"), same_row, "full_outer").select(
-        F.coalesce("k", "l").alias("row_key"), F.coalesce("t", "u").alias("event_time"), "old", "new")
+
+    # Hubs and links are grouped by the columns that their keys are made of.
+    parts = ([HUBS[name].business_key] if name in HUBS else [HUBS[h].key for h, _ in (LINKS[name].left, LINKS[name].right)]
+             if name in LINKS else ["row_key", "event_time"] if name in EVENT_SATELLITES else ["row_key"])
+
+    def side(rows: DataFrame, alias: str) -> DataFrame:
+        return rows.select(*[F.col(c).alias(f"{alias}_{i}") for i, c in enumerate(parts)],
+                           F.struct("row_key", "event_time", *values).alias(alias))
+
+    same_row = [F.col(f"old_{i}") == F.col(f"new_{i}") for i in range(len(parts))]
+    if "row_key" not in parts:
+        # As a range, since an equation would make Spark partition the rows by this column too.
+        same_row.append(F.col("old.row_key").between(F.col("new.row_key"), F.col("new.row_key")))
+    both = (side(left, "old").join(side(right, "new"), reduce(Column.__and__, same_row), "full_outer")
+            .filter(~F.col("old").eqNullSafe(F.col("new")))
+            .select(F.coalesce("old.row_key", "new.row_key").alias("row_key"),
+                    F.coalesce("old.event_time", "new.event_time").alias("event_time"), "old", "new"))
+    if "row_key" not in parts:
+        # What is left may still be one row whose other columns differ.
+        both = both.groupBy("row_key", "event_time").agg(F.max("old").alias("old"), F.max("new").alias("new"))
     changed = F.array_compact(F.array(*[F.when(~F.col(f"old.{c}").eqNullSafe(F.col(f"new.{c}")), c) for c in values]))
     whole = F.array(F.lit(None).cast("string"))
     kind = F.when(F.col("new").isNull(), "missing").when(F.col("old").isNull(), "extra").otherwise("changed")

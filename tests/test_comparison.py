@@ -34,3 +34,8 @@ def test_planted_differences_are_found(spark, data_dir):
         found = {(r.row_key, r.column_name, r.kind) for r in table_differences(vault, other, name).collect()}
         lost, changed = other.keys
         assert found == {(lost, None, "missing"), (changed, column, "changed"), ("new", None, "extra")}
+
+
+def test_order_lines_are_shuffled_once(spark, data_dir):
+    lines = jobs.computed_vault(spark, os.path.join(data_dir, "sf0.001"), changes=False).table("sat_order_item_details")
+    assert lines._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") == 1
