@@ -18,6 +18,7 @@ from itertools import chain
 import numpy as np
 import pandas as pd
 from pyarrow import fs
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -45,6 +46,8 @@ _BLANK_RUN = re.compile(f" (?:[{_SPACE}]|\\Z)")
 # and the others in order from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _AS_WRITTEN = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_BLANK = chr(_AS_WRITTEN[ord(" ")])
+_MARKS = ".,;:!?"
 
 
 class _Remembered(dict):
@@ -61,6 +64,19 @@ class _Remembered(dict):
         return value
 
 
+class _Words(_Remembered):
+    """Ids of words after a blank.  Of letters with a mark behind them only the letters are kept."""
+
+    def __init__(self, find, marks):
+        super().__init__(find)
+        self.marks = marks
+
+    def __missing__(self, key):
+        if key[-1:] in _MARKS and key.isascii() and key[:-1].isalpha():
+            return self[key[:-1]] + self.marks[key[-1]]
+        return super().__missing__(key)
+
+
 class Encoder:
     """Ids of whole texts by the file of a byte-level ``tokenizers`` tokeniser.
 
@@ -73,20 +89,34 @@ class Encoder:
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)")
+        self.as_bytes = _Remembered(lambda i: i.to_bytes(self.kind.itemsize, "little"))
         self.pieces = _Remembered(self._piece)
-        self.after_blank = _Remembered(lambda words: self._in_pieces(" " + words))
+        self.after_blank = _Words(self._after_blank, self.pieces)
+
+    def _joined(self, ids: Iterable[int]) -> bytes:
+        return b"".join([self.as_bytes[i] for i in ids])
 
     def _whole(self, text: str) -> bytes:
         return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
 
+    def _letters(self, written: str) -> bytes:
+        """Ids of letters and the blank before them, which are one unit to the model."""
+        return self._joined([t.id for t in self.tokenizer.model.tokenize(written)])
+
     def _piece(self, piece: str) -> bytes:
-        if not _ONLY_LETTERS.fullmatch(piece):
-            return self._whole(piece)
-        written = piece.encode().decode("latin-1").translate(_AS_WRITTEN)  # one unit to the model
-        return np.array([t.id for t in self.tokenizer.model.tokenize(written)], self.kind).tobytes()
+        if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":
+            return self.after_blank[piece[1:]]
+        if _ONLY_LETTERS.fullmatch(piece):
+            return self._letters(piece.encode().decode("latin-1").translate(_AS_WRITTEN))
+        return self._joined(self.tokenizer.encode(piece, add_special_tokens=False).ids)
+
+    def _after_blank(self, words: str) -> bytes:
+        if words.isascii() and words.isalpha():  # written as they are
+            return self._letters(_BLANK + words)
+        return self._in_pieces(" " + words)
 
     def _in_pieces(self, text: str) -> bytes:
-        return b"".join(map(self.pieces.__getitem__, _PIECES.findall(text)))
+        return b"".join([self.pieces[piece] for piece in _PIECES.findall(text)])
 
     def encode(self, text: str) -> bytes:
         """The ids of the text as bytes of :attr:`kind`."""
@@ -122,12 +152,14 @@ def _read(path: str, name: str, kind: str | np.dtype) -> np.ndarray:
         return np.frombuffer(file.read(), kind)
 
 
-def _write_tokens(path: str, tokenizer_file: str, end_id: int):
+def _write_tokens(path: str, tokenizer_file: str, end_id: int, kept: Broadcast):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         first = next((b for b in batches if len(b)), None)
         if first is None:
             return
-        encoder, ids, ends = Encoder(tokenizer_file), [], [0]
+        if "encoder" not in kept.value:
+            kept.value["encoder"] = Encoder(tokenizer_file)
+        encoder, ids, ends = kept.value["encoder"], [], [0]
         end = np.array([end_id], encoder.kind).tobytes()
 
         def documents() -> Iterator[bytes]:
@@ -174,7 +206,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered = (docs.select(F.col("doc_id").cast("long"), text_of().alias("text"))
                .repartitionByRange(parts, "doc_id").sortWithinPartitions("doc_id", "text")
                .withColumn("part", F.spark_partition_id()))
-    written = stored(ordered.mapInPandas(_write_tokens(path, tokenizer_file, end_id),
+    # A Python worker keeps its copy of a broadcast value, so its tasks share an encoder and the words it knows.
+    kept = spark.sparkContext.broadcast({})
+    written = stored(ordered.mapInPandas(_write_tokens(path, tokenizer_file, end_id, kept),
                                          "part int, width int, tokens long, ends binary"), "token-parts")
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = written.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))

@@ -23,6 +23,16 @@ def test_pieces_give_the_ids_of_whole_texts(encoder):
         assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids, repr(text)
 
 
+def test_a_known_word_is_not_encoded_again_before_a_mark():
+    encoder = Encoder(tokenizer_file())
+    asked, letters = [], encoder._letters
+    encoder._letters = lambda written: asked.append(written) or letters(written)
+    text = "so words, words. words! words\nand words"
+    ids = np.frombuffer(encoder.encode(text), encoder.kind).tolist()
+    assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert sum("words" in a for a in asked) == 1
+
+
 def test_files_hold_the_ids_in_order(spark, documents, odd_texts, encoder, tmp_path):
     folder = str(tmp_path / "tokens")
     parts = write_token_files(documents(odd_texts + [(None, "no id")]), folder, tokenizer_file(), END_ID, 4)
