@@ -87,9 +87,11 @@ class Encoder:
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
+        self.model = self.tokenizer.model  # fetched once: each mention of the attribute makes a new object
         added = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.added = re.compile("|".join(added) or "(?!)")
-        self.as_bytes = _Remembered(lambda i: i.to_bytes(self.kind.itemsize, "little"))
+        last = max(self.tokenizer.get_vocab().values(), default=-1)
+        self.as_bytes = [i.to_bytes(self.kind.itemsize, "little") for i in range(last + 1)]
         self.pieces = _Remembered(self._piece)
         self.after_blank = _Words(self._after_blank, self.pieces)
 
@@ -101,7 +103,8 @@ class Encoder:
 
     def _letters(self, written: str) -> bytes:
         """Ids of letters and the blank before them, which are one unit to the model."""
-        return self._joined([t.id for t in self.tokenizer.model.tokenize(written)])
+        as_bytes = self.as_bytes
+        return b"".join([as_bytes[t.id] for t in self.model.tokenize(written)])
 
     def _piece(self, piece: str) -> bytes:
         if piece.isascii() and piece[1:].isalpha() and piece[0] == " ":
@@ -113,7 +116,12 @@ class Encoder:
     def _after_blank(self, words: str) -> bytes:
         if words.isascii() and words.isalpha():  # written as they are
             return self._letters(_BLANK + words)
-        return self._in_pieces(" " + words)
+        first, *rest = _PIECES.findall(" " + words)
+        if not rest:
+            return self._piece(first)
+        # The word before a mark or line break is kept where the same word alone is.
+        start = self.after_blank[first[1:]] if len(first) > 1 else self.pieces[first]
+        return start + b"".join([self.pieces[piece] for piece in rest])
 
     def _in_pieces(self, text: str) -> bytes:
         return b"".join([self.pieces[piece] for piece in _PIECES.findall(text)])

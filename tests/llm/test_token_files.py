@@ -33,6 +33,14 @@ def test_a_known_word_is_not_encoded_again_before_a_mark():
     assert sum("words" in a for a in asked) == 1
 
 
+def test_a_word_before_a_line_break_is_kept_once():
+    encoder = Encoder(tokenizer_file())
+    text = "some words.\nAnd more"
+    ids = np.frombuffer(encoder.encode(text), encoder.kind).tolist()
+    assert ids == encoder.tokenizer.encode(text, add_special_tokens=False).ids
+    assert "words" in encoder.after_blank and " words" not in encoder.pieces
+
+
 def test_files_hold_the_ids_in_order(spark, documents, odd_texts, encoder, tmp_path):
     folder = str(tmp_path / "tokens")
     parts = write_token_files(documents(odd_texts + [(None, "no id")]), folder, tokenizer_file(), END_ID, 4)
